@@ -1,0 +1,21 @@
+"""Size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows; larger
+# ones are joined with a shuffle (and adaptive execution may still broadcast
+# them at run time when their real size turns out small).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when a bounded count proves it small, else ``dim`` unchanged.
+
+    The check reads at most ``max_rows + 1`` rows of the (already narrowed)
+    dimension, so it costs one small job and never scans a large table whole.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
