@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
+from contactflow.plans import email_sync as es
+from contactflow.plans import stored_tables as st
 from contactflow.sources.tables import TableSet
 
 
@@ -89,3 +92,157 @@ def unknown_centre_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_keys_in_files(spark: SparkSession, folder: str) -> DataFrame:
     return cl.repeated_keys_in_files(TableSet(spark, folder).carga_campania)
+
+
+# ----------------------------------------------------------------- stored tables
+
+def campaign_enrolment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.campaign_enrolment_summary(t.campania_eos, t.empresarios)
+
+
+def campaign_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return st.campaign_overlap(TableSet(spark, folder).campania_eos)
+
+
+def contacts_never_enrolled(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.contacts_never_enrolled(t.empresarios, t.campania_eos)
+
+
+def contact_last_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return st.contact_last_campaign(TableSet(spark, folder).campania_eos)
+
+
+def email_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return st.email_domain_summary(TableSet(spark, folder).empresarios)
+
+
+def signups_per_centre_month(spark: SparkSession, folder: str) -> DataFrame:
+    return st.signups_per_centre_month(TableSet(spark, folder).empresarios)
+
+
+def top_centres_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.top_centres_per_country(t.empresarios, t.centros)
+
+
+def discount_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return st.discount_by_country(TableSet(spark, folder).empresarios)
+
+
+def enrolment_attributes_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return st.enrolment_attributes_wide(TableSet(spark, folder).detalle_contactos)
+
+
+def attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return st.attribute_profile(TableSet(spark, folder).detalle_contactos)
+
+
+def orphan_enrolments(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.orphan_enrolments(t.campania_eos, t.empresarios)
+
+
+def orphan_details(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.orphan_details(t.detalle_contactos, t.campania_eos)
+
+
+def duplicate_enrolments(spark: SparkSession, folder: str) -> DataFrame:
+    return st.duplicate_enrolments(TableSet(spark, folder).campania_eos)
+
+
+def merge_duplicate_enrolments(spark: SparkSession, folder: str) -> DataFrame:
+    return st.merge_duplicate_enrolments(TableSet(spark, folder).campania_eos)
+
+
+def dedupe_detail_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return st.dedupe_detail_rows(TableSet(spark, folder).detalle_contactos)
+
+
+def campaign_country_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.campaign_country_coverage(t.campanias_paises, t.campania_eos, t.empresarios)
+
+
+def campaign_contact_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return st.campaign_contact_sheet(t.campania_eos, t.empresarios, t.detalle_contactos, t.paises)
+
+
+def campaign_contact_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return st.campaign_contact_sample(TableSet(spark, folder).campania_eos)
+
+
+# ----------------------------------------------------------------- email sync
+
+def sync_emails(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return es.sync_emails(t.usuarios, t.correcciones_correo)
+
+
+def sync_emails_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return es.sync_email_rejects(TableSet(spark, folder).correcciones_correo)
+
+
+def user_email_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return es.user_email_changes(t.usuarios, t.correcciones_correo)
+
+
+def shared_user_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return es.shared_user_emails(TableSet(spark, folder).usuarios)
+
+
+# ----------------------------------------------------------------- call log
+
+def reset_call_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.reset_call_flags(TableSet(spark, folder).registro_llamadas)
+
+
+def calls_per_agent_day(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.calls_per_agent_day(TableSet(spark, folder).registro_llamadas)
+
+
+def stuck_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.stuck_calls(TableSet(spark, folder).registro_llamadas)
+
+
+def call_attempts_per_enrolment(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.call_attempts_per_enrolment(TableSet(spark, folder).registro_llamadas)
+
+
+def campaign_call_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return cg.campaign_call_funnel(t.campania_eos, t.registro_llamadas)
+
+
+def answer_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.answer_rate_by_hour(TableSet(spark, folder).registro_llamadas)
+
+
+def agent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.agent_sessions(TableSet(spark, folder).registro_llamadas)
+
+
+def agent_max_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.agent_max_concurrency(TableSet(spark, folder).registro_llamadas)
+
+
+def top_agents_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.top_agents_per_month(TableSet(spark, folder).registro_llamadas)
+
+
+def late_call_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.late_call_rows(TableSet(spark, folder).registro_llamadas)
+
+
+def orphan_calls(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return cg.orphan_calls(t.registro_llamadas, t.campania_eos, t.usuarios)
+
+
+def answer_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return cg.answer_rate_by_country(t.registro_llamadas, t.campania_eos, t.empresarios, t.paises)

@@ -197,8 +197,8 @@ def campaign_countries(lines: DataFrame, paises: DataFrame, campanias_paises: Da
     named = kept_lines(lines).select("pais", "id_campania").distinct()
     dim = bounded_broadcast(paises.select(F.col("nombre").alias("pais"), "id_pais"))
     pairs = named.join(dim, "pais", "inner").select("id_pais", "id_campania")
-    return insert_if_absent(campanias_paises.select("id_pais", "id_campania"), pairs,
-                            ["id_pais", "id_campania"])
+    stored = campanias_paises.select("id_pais", "id_campania").distinct()
+    return insert_if_absent(stored, pairs, ["id_pais", "id_campania"])
 
 
 def first_only_load(lines: DataFrame, campania_eos: DataFrame) -> DataFrame:

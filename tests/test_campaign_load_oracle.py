@@ -1,5 +1,7 @@
 """The campaign-load jobs return exactly the rows their reference SQL states."""
 
+import os
+
 import pytest
 
 from contactflow import jobs
@@ -25,6 +27,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
+def test_matches_reference_sql(spark, name, sql, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
