@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
 from contactflow.plans import email_sync as es
+from contactflow.plans import events as ev
 from contactflow.plans import stored_tables as st
 from contactflow.sources.tables import TableSet
 
@@ -246,3 +247,44 @@ def orphan_calls(spark: SparkSession, folder: str) -> DataFrame:
 def answer_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     return cg.answer_rate_by_country(t.registro_llamadas, t.campania_eos, t.empresarios, t.paises)
+
+
+# ----------------------------------------------------------------- signed events
+
+# Spark setting that carries the webhook signing key; when unset, jobs use the
+# published key of the sample tables shipped for testing.
+WEBHOOK_KEY_CONF = "contactflow.webhook.key"
+SAMPLE_WEBHOOK_KEY = "clave-webhook-de-pruebas"
+
+
+def webhook_key(spark: SparkSession) -> bytes:
+    return spark.conf.get(WEBHOOK_KEY_CONF, SAMPLE_WEBHOOK_KEY).encode("utf-8")
+
+
+def ingest_signed_events(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.ingest_signed_events(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+
+
+def decode_event_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.decode_event_payloads(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+
+
+def event_status_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.event_status_per_hour(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+
+
+def call_state_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.latest_call_events(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+
+
+def apply_call_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return ev.apply_call_events(t.registro_llamadas, t.webhook_eventos, webhook_key(spark))
+
+
+def delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.delivery_lag_quantiles(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+
+
+def event_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.event_counts_per_minute(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
