@@ -12,3 +12,18 @@ or Columns, so Catalyst plans the whole job.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers that cannot
+    import it (no shared install, no --py-files) still run its pandas UDFs."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

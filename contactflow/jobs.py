@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contactflow.plans import analytics as an
+from contactflow.plans import answer_model as am
 from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
 from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
 from contactflow.plans import stored_tables as st
+from contactflow.session import new_work_path
 from contactflow.sources.tables import TableSet
 
 
@@ -288,3 +291,32 @@ def delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return ev.event_counts_per_minute(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+
+
+# ----------------------------------------------------------------- approximate reports
+
+def call_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return an.call_duration_quantiles(t.registro_llamadas, t.campania_eos)
+
+
+def approx_contacts_called(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return an.approx_contacts_called(t.registro_llamadas, t.campania_eos)
+
+
+def attribute_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return an.attribute_heavy_hitters(TableSet(spark, folder).detalle_contactos)
+
+
+def unknown_country_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return an.unknown_country_names(t.carga_campania, t.paises)
+
+
+def answer_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains on calls before December 2024, saves the model under the shared
+    folder and returns the scores of the later labelled calls."""
+    path = new_work_path(spark, "answer-probability-model")
+    _, scored = am.fit_and_score(TableSet(spark, folder).registro_llamadas, "2024-12-01", path)
+    return scored

@@ -1,0 +1,70 @@
+"""Heavy hitters with a mergeable frequent-items summary (Misra-Gries).
+
+Each task keeps at most ``k`` counters per group while it streams its rows:
+when a new value arrives with all counters taken, every counter drops by
+the smallest count and empty ones are freed. The per-task summaries (at most
+``k`` rows per group and task) are then summed with an ordinary grouped
+aggregation. The merged count of a value never exceeds its true frequency
+and falls short by at most N/(k+1), where N is the group's row count, so
+only ``k`` rows per group and task ever cross the shuffle, however many
+distinct values there are.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _prune(counter: Counter, k: int) -> Counter:
+    if len(counter) <= k:
+        return counter
+    cut = sorted(counter.values(), reverse=True)[k]
+    return Counter({v: c - cut for v, c in counter.items() if c > cut})
+
+
+def frequent_items(df: DataFrame, group: str, value: str, k: int = 1000) -> DataFrame:
+    """Per group, candidate values with an under-estimated count ``est``.
+
+    ``est`` lies in [f - N/(k+1), f] for every value of frequency f in a group
+    of N non-null rows; values missing from the output have f <= N/(k+1).
+    """
+    schema = T.StructType([T.StructField(group, df.schema[group].dataType),
+                           T.StructField(value, df.schema[value].dataType),
+                           T.StructField("est", T.LongType())])
+
+    def summarise(batches):
+        per_group: dict = {}
+        for pdf in batches:
+            pdf = pdf[pdf[value].notna()]
+            if pdf.empty:
+                continue
+            counts = pdf.groupby([group, value], dropna=False, sort=False).size()
+            for (g, v), c in counts.items():
+                per_group.setdefault(g, Counter())[v] += int(c)
+            for g in list(per_group):
+                per_group[g] = _prune(per_group[g], k)
+        rows = [(g, v, c) for g, cnt in per_group.items() for v, c in cnt.items()]
+        yield pd.DataFrame(rows, columns=[group, value, "est"])
+
+    partial = df.select(group, value).mapInPandas(summarise, schema)
+    return partial.groupBy(group, value).agg(F.sum("est").cast("bigint").alias("est"))
+
+
+def heavy_hitters(df: DataFrame, group: str, value: str, share: float = 0.0075,
+                  k: int = 1000) -> DataFrame:
+    """Values whose estimated share of their group's non-null rows is at least ``share``,
+    with the estimated count ``veces``.
+
+    With the defaults every value above 1% is reported, nothing below
+    0.5% is, and each count is within 0.1% of the group's rows.
+    """
+    sizes = (df.filter(F.col(value).isNotNull()).groupBy(group)
+             .agg(F.count(F.lit(1)).alias("__n")))
+    cand = frequent_items(df, group, value, k)
+    return (cand.join(sizes, group).filter(F.col("est") >= F.col("__n") * share)
+            .select(group, value, F.col("est").alias("veces")))
