@@ -17,6 +17,7 @@ from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
 from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
+from contactflow.plans import identity as idn
 from contactflow.plans import stored_tables as st
 from contactflow.session import new_work_path
 from contactflow.sources.tables import TableSet
@@ -320,3 +321,21 @@ def answer_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_path(spark, "answer-probability-model")
     _, scored = am.fit_and_score(TableSet(spark, folder).registro_llamadas, "2024-12-01", path)
     return scored
+
+
+# ----------------------------------------------------------------- contact identity
+
+def contact_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return idn.contact_identity_clusters(TableSet(spark, folder).empresarios)
+
+
+def merge_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The surviving record of every identity group (the re-pointed enrolments
+    come from ``identity.merge_contact_clusters``)."""
+    t = TableSet(spark, folder)
+    survivors, _ = idn.merge_contact_clusters(t.empresarios, t.campania_eos)
+    return survivors
+
+
+def similar_contact_names(spark: SparkSession, folder: str) -> DataFrame:
+    return idn.similar_contact_names(TableSet(spark, folder).empresarios)
