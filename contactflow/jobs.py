@@ -15,11 +15,12 @@ from contactflow.plans import analytics as an
 from contactflow.plans import answer_model as am
 from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
+from contactflow.plans import credentials as cr
 from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
 from contactflow.plans import identity as idn
 from contactflow.plans import stored_tables as st
-from contactflow.session import new_work_path
+from contactflow.session import new_work_path, shared_dir
 from contactflow.sources.tables import TableSet
 
 
@@ -339,3 +340,18 @@ def merge_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_contact_names(spark: SparkSession, folder: str) -> DataFrame:
     return idn.similar_contact_names(TableSet(spark, folder).empresarios)
+
+
+# ----------------------------------------------------------------- credentials
+
+def provision_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored password and bcrypt hash (cost 12) for every user; the store lives
+    under the shared folder, named after the source folder, so later runs return
+    the same pairs."""
+    import hashlib
+
+    t = TableSet(spark, folder)
+    store = f"{shared_dir(spark)}/credentials-{hashlib.sha256(t.folder.encode()).hexdigest()[:16]}"
+    creds = cr.provision_credentials(t.usuarios, "id_usuario", store)
+    return creds.join(t.usuarios.select("id_usuario"), "id_usuario", "left_semi").select(
+        "id_usuario", "contrasena", "contrasena_encriptada")
