@@ -11,16 +11,19 @@ Each round
 2. gives each node the smallest of those over its keys,
 3. jumps pointers: a node adopts the label of its label,
 and is checkpointed to the shared folder, which cuts the lineage and lets a
-lost executor recompute one round instead of the whole history. The loop
-ends when a round changes no label; only that count reaches the driver.
+lost executor recompute one round instead of the whole history. Labels and
+memberships stay hash-partitioned by node (and by key), so a round shuffles
+only the per-key minima, the offers and the pointer jump. The loop ends when
+a round changes no label; only that yes/no reaches the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from contactflow.session import shared_dir
+from contactflow.session import shared_dir, shuffle_partitions
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
@@ -30,23 +33,40 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``nodes`` holds one column ``node``; ``memberships`` holds (``node``, ``key``)
     pairs. Nodes without keys are their own component.
     """
-    shared_dir(nodes.sparkSession)
-    m = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = m.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        step = (labels.join(offered, "n", "left")
-                .select("n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
-        parent = step.select(F.col("n").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    spark = nodes.sparkSession
+    shared_dir(spark)
+    parts = max(1, shuffle_partitions(spark))
+    m = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    # Two copies of the memberships, hash-partitioned by node and by key, so the
+    # joins of every round reuse their layout instead of shuffling them again.
+    m_by_n = m.repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
+    m_by_k = m.repartition(parts, "k").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = (nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
+              .repartition(parts, "n"))
+    previous = None
+    try:
+        for _ in range(max_rounds):
+            key_min = m_by_n.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
+            offered = m_by_k.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+            step = (labels.join(offered, "n", "left")
+                    .select("n", F.col("label").alias("old"),
+                            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
+            parent = step.select(F.col("n").alias("label"), F.col("label").alias("grand"))
+            jumped = (step.join(parent, "label", "left")
+                      .select("n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+                              (F.col("label") != F.col("old")).alias("changed"))
+                      .repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK))
+            jumped = jumped.checkpoint(eager=True)
+            if previous is not None:
+                previous.unpersist()
+            previous = jumped
+            moved = jumped.filter("changed").limit(1).count()
+            labels = jumped.drop("changed")
+            if moved == 0:
+                break
+        else:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    finally:
+        m_by_n.unpersist()
+        m_by_k.unpersist()
     return labels.select(F.col("n").alias(node), "label")
