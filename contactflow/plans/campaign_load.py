@@ -177,17 +177,27 @@ def new_enrolments(lines: DataFrame, campania_eos: DataFrame, first_only: bool =
     return insert_with_keys(campania_eos, kept, "id_campania_eo", LINE_ORDER)
 
 
-def new_details(lines: DataFrame, enrolments: DataFrame) -> DataFrame:
+def attribute_columns(lines: DataFrame, n_contact: int = 10) -> tuple[str, ...]:
+    """The free-form attribute columns of a wide campaign file: every column after
+    the first ``n_contact``, except the file metadata."""
+    meta = {"archivo", "fila", "id_campania", "subido_en", "source_file"}
+    return tuple(c for c in [c for c in lines.columns if c not in meta][n_contact:])
+
+
+def new_details(lines: DataFrame, enrolments: DataFrame,
+                attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Attribute rows of the new enrolments.
 
-    Each kept line's five attributes are linked to every new enrolment of
-    the same key from the same file, the line's own included: a key on k
-    lines of a file gives 5·k² rows, as the stored procedure always did.
+    Each kept line's attributes are linked to every new enrolment of the
+    same key from the same file, the line's own included: a key on k lines
+    of a file gives (attributes)·k² rows, as the stored procedure always did.
+    The join is on (file, key), so its work grows with the file, and a hot
+    key is split by adaptive skew handling.
     """
-    kept = kept_lines(lines).select("archivo", "id_empresario", *ATTRIBUTES)
+    kept = kept_lines(lines).select("archivo", "id_empresario", *attributes)
     ids = enrolments.select("archivo", "id_empresario", "id_campania_eo")
     linked = kept.join(ids, ["archivo", "id_empresario"], "inner")
-    return unpivot_attributes(linked, ["id_campania_eo"], ATTRIBUTES).select(
+    return unpivot_attributes(linked, ["id_campania_eo"], attributes).select(
         "nombre_detalle", "valor_detalle", "id_campania_eo")
 
 
@@ -201,14 +211,15 @@ def campaign_countries(lines: DataFrame, paises: DataFrame, campanias_paises: Da
     return insert_if_absent(stored, pairs, ["id_pais", "id_campania"])
 
 
-def first_only_load(lines: DataFrame, campania_eos: DataFrame) -> DataFrame:
+def first_only_load(lines: DataFrame, campania_eos: DataFrame,
+                    attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Enrolments and attribute rows when each key is enrolled once per file."""
     kept = kept_lines(lines)
     first = dedup_by_key(kept.select("subido_en", "archivo", "fila", "id_empresario", "id_campania",
-                                     *ATTRIBUTES),
+                                     *attributes),
                          ["archivo", "id_empresario"], ["fila"], keep="first")
     numbered = insert_with_keys(campania_eos, first, "id_campania_eo", LINE_ORDER)
-    return unpivot_attributes(numbered, ["id_campania_eo", "id_campania", "id_empresario"], ATTRIBUTES)
+    return unpivot_attributes(numbered, ["id_campania_eo", "id_campania", "id_empresario"], attributes)
 
 
 @dataclass
@@ -224,13 +235,15 @@ class CampaignLoad:
 
 def load_campaign(lines: DataFrame, paises: DataFrame, centros: DataFrame, empresarios: DataFrame,
                   campania_eos: DataFrame, campanias_paises: DataFrame,
-                  duplicates: str = "keep") -> CampaignLoad:
+                  duplicates: str = "keep", attributes: Sequence[str] | None = None) -> CampaignLoad:
     """All outputs of loading the files in ``lines``.
 
     The enrolment ids are materialised once (checkpointed inside the id
     assignment), so the enrolment and attribute outputs see the same ids.
-    ``duplicates="first"`` enrols each key once per file.
+    ``duplicates="first"`` enrols each key once per file. ``attributes``
+    defaults to every column after the ten contact columns.
     """
+    attributes = tuple(attributes) if attributes is not None else attribute_columns(lines)
     enrol = new_enrolments(lines, campania_eos, first_only=(duplicates == "first"))
     detail_lines = lines
     if duplicates == "first":
@@ -239,7 +252,7 @@ def load_campaign(lines: DataFrame, paises: DataFrame, centros: DataFrame, empre
     return CampaignLoad(
         contacts=load_contacts(lines, paises, centros, empresarios),
         enrolments=enrol.select("id_campania_eo", "id_empresario", "id_campania"),
-        details=new_details(detail_lines, enrol),
+        details=new_details(detail_lines, enrol, attributes),
         countries=campaign_countries(lines, paises, campanias_paises),
         rejects=load_rejects(lines),
     )
