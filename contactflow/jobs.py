@@ -355,3 +355,22 @@ def provision_credentials(spark: SparkSession, folder: str) -> DataFrame:
     creds = cr.provision_credentials(t.usuarios, "id_usuario", store)
     return creds.join(t.usuarios.select("id_usuario"), "id_usuario", "left_semi").select(
         "id_usuario", "contrasena", "contrasena_encriptada")
+
+
+def repointed_enrolments(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolments with their contact replaced by the surviving contact of its identity group."""
+    t = TableSet(spark, folder)
+    _, repointed = idn.merge_contact_clusters(t.empresarios, t.campania_eos)
+    return repointed
+
+
+def repointed_detail_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute rows moved from duplicate enrolments to the kept enrolment, repeats removed."""
+    t = TableSet(spark, folder)
+    return st.repoint_details(t.detalle_contactos, st.merge_duplicate_enrolments(t.campania_eos))
+
+
+def repointed_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The call log with calls of duplicate enrolments moved to the kept enrolment."""
+    t = TableSet(spark, folder)
+    return st.repoint_calls(t.registro_llamadas, st.merge_duplicate_enrolments(t.campania_eos))

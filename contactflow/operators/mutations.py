@@ -18,10 +18,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     """New state of ``target``: keys of ``source`` replace their rows wholly
     (nulls and blanks included), other rows stay, unseen keys are inserted.
 
-    ``source`` must already hold one row per key.
+    ``source`` must already hold one row per key. One full outer join on the
+    keys does the work, so the source plan runs once and both sides shuffle
+    once by key.
     """
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    values = [c for c in target.columns if c not in keys]
+    t = target.select(*keys, *[F.col(c).alias(f"__t_{c}") for c in values])
+    s = source.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in values], F.lit(True).alias("__hit"))
+    j = t.join(s, list(keys), "full_outer")
+    return j.select(*keys, *[F.when(F.col("__hit"), F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c)
+                             for c in values]).select(*target.columns)
 
 
 def insert_with_keys(target: DataFrame, rows: DataFrame, id_col: str,

@@ -196,3 +196,19 @@ def campaign_contact_sample(campania_eos: DataFrame, size: int = 100) -> DataFra
     w = Window.partitionBy("id_campania").orderBy("__r", "id_campania_eo")
     return (campania_eos.withColumn("__r", F.rand()).withColumn("__n", F.row_number().over(w))
             .filter(F.col("__n") <= size).select("id_campania_eo", "id_campania", "id_empresario"))
+
+
+def repoint_details(detalle_contactos: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Attribute rows moved to the kept enrolment of their (contact, campaign) group,
+    with rows that become exact repeats removed."""
+    moved = (detalle_contactos.join(mapping, "id_campania_eo", "left")
+             .select("nombre_detalle", "valor_detalle",
+                     F.coalesce(F.col("id_conservado"), F.col("id_campania_eo")).alias("id_campania_eo")))
+    return moved.distinct()
+
+
+def repoint_calls(calls: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The call log with every call of a duplicate enrolment moved to the kept one."""
+    j = calls.join(mapping, "id_campania_eo", "left")
+    return j.select(*[F.coalesce(F.col("id_conservado"), F.col(c)).alias(c) if c == "id_campania_eo"
+                      else F.col(c) for c in calls.columns])

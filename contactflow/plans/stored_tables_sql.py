@@ -131,3 +131,20 @@ FROM e LEFT JOIN empresarios c ON c.id_empresario = e.id_empresario
 LEFT JOIN paises p ON p.id_pais = c.id_pais
 LEFT JOIN a ON a.id_campania_eo = e.id_campania_eo
 """
+
+REPOINTED_DETAIL_ROWS_SQL = """
+WITH m AS (
+  SELECT id_campania_eo, min(id_campania_eo) OVER (PARTITION BY id_empresario, id_campania) AS id_conservado
+  FROM campania_eos)
+SELECT DISTINCT d.nombre_detalle, d.valor_detalle, coalesce(m.id_conservado, d.id_campania_eo) AS id_campania_eo
+FROM detalle_contactos d LEFT JOIN m ON m.id_campania_eo = d.id_campania_eo
+"""
+
+REPOINTED_CALLS_SQL = """
+WITH m AS (
+  SELECT id_campania_eo, min(id_campania_eo) OVER (PARTITION BY id_empresario, id_campania) AS id_conservado
+  FROM campania_eos)
+SELECT r.id_llamada, r.id_usuario, coalesce(m.id_conservado, r.id_campania_eo) AS id_campania_eo, r.inicio,
+       r.fin, r.en_llamada, r.resultado
+FROM registro_llamadas r LEFT JOIN m ON m.id_campania_eo = r.id_campania_eo
+"""

@@ -107,3 +107,13 @@ def test_merge_keeps_one_survivor_per_group(spark):
     ids = [r.id_empresario for r in survivors.select("id_empresario").collect()]
     assert sorted(ids) == sorted(groups)
     assert survivors.filter(F.col("nombre").isNull() | F.col("sexo").isNull()).count() == 0
+
+
+def test_repointed_enrolments_follow_groups(spark):
+    folder = _folder("sf0.01")
+    groups = {r.id_empresario: r.grupo for r in jobs.contact_identity_clusters(spark, folder).collect()}
+    eos = pq.read_table(os.path.join(folder, "campania_eos.parquet")).to_pylist()
+    got = {r.id_campania_eo: (r.id_empresario, r.id_empresario_original, r.id_campania)
+           for r in jobs.repointed_enrolments(spark, folder).collect()}
+    assert got == {e["id_campania_eo"]: (groups.get(e["id_empresario"], e["id_empresario"]), e["id_empresario"],
+                                         e["id_campania"]) for e in eos}
