@@ -112,3 +112,21 @@ def parse_user_id(c: Column | str) -> Column:
     t = F.trim(_col(c))
     ok = t.rlike(r"^[0-9]+(\.[0-9]+)?$") & ~t.rlike(r"\.[0-9]*[1-9]")
     return F.when(ok, F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint"))
+
+
+# Characters Unicode treats as white space (what Python's str.strip removes):
+# ASCII white space, the information separators 0x1C-0x1F, NEL, no-break
+# space, Ogham space mark, the en/em spaces 0x2000-0x200A, line and paragraph
+# separators, narrow no-break space, medium mathematical space and the
+# ideographic space.
+WHITESPACE = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+
+
+def strip_space(c: Column | str) -> Column:
+    """The text without leading and trailing Unicode white space."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+
+
+def collapse_space(c: Column | str) -> Column:
+    """The text with every run of Unicode white space made one space."""
+    return F.regexp_replace(_col(c), f"{WHITESPACE}+", " ")

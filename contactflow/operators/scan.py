@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactflow.session import shared_dir, shuffle_partitions
+from contactflow.session import materialize, shared_dir, shuffle_partitions
 
 
 def prefix_scan(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], value: str,
@@ -33,8 +33,8 @@ def prefix_scan(df: DataFrame, groups: Sequence[str], order: Sequence[str | Colu
     shared_dir(spark)
     n = max(1, shuffle_partitions(spark))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
-              .withColumn("__chunk", F.spark_partition_id())).checkpoint(eager=True)
+    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
+                         .withColumn("__chunk", F.spark_partition_id()))
     agg = F.max if how == "max" else F.sum
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*groups, "__chunk").orderBy(*order_cols)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.functions.cleaning import parse_user_id
+from contactflow.functions.cleaning import parse_user_id, strip_space
 from contactflow.operators.dedup import dedup_by_key
 from contactflow.operators.mutations import split_rejects, update_by_key
 
@@ -56,7 +56,7 @@ def user_email_changes(usuarios: DataFrame, corrections: DataFrame) -> DataFrame
 
 def shared_user_emails(usuarios: DataFrame) -> DataFrame:
     """Addresses (trimmed, lower case) held by two or more users, with their ids."""
-    norm = F.lower(F.regexp_replace(F.col("correo"), r"^\s+|\s+$", ""))
+    norm = F.lower(strip_space("correo"))
     g = (usuarios.select(norm.alias("correo"), "id_usuario").filter(
         F.col("correo").isNotNull() & (F.col("correo") != ""))
          .groupBy("correo").agg(F.array_sort(F.collect_set("id_usuario")).alias("usuarios")))

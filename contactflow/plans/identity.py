@@ -12,19 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.functions.cleaning import ascii_digits
+from contactflow.functions.cleaning import ascii_digits, collapse_space, strip_space
 from contactflow.operators.components import connected_components
 
 MIN_PHONE_DIGITS = 7
 
 
-def _strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def identity_keys(empresarios: DataFrame) -> DataFrame:
     """(``id_empresario``, ``key``) for every usable email and phone of a contact."""
-    mail = F.lower(_strip_ws(F.col("mail")))
+    mail = F.lower(strip_space(F.col("mail")))
     mails = empresarios.select("id_empresario", F.concat(F.lit("m:"), mail).alias("key")).filter(
         mail.isNotNull() & (mail != ""))
     phones = empresarios.select("id_empresario", F.explode(F.array(
@@ -77,7 +73,7 @@ def merge_contact_clusters(empresarios: DataFrame, campania_eos: DataFrame) -> t
 
 def name_form(c: Column) -> Column:
     """Lower case, trimmed, inner white-space runs collapsed to one space."""
-    return F.lower(_strip_ws(F.regexp_replace(c, r"\s+", " ")))
+    return F.lower(strip_space(collapse_space(c)))
 
 
 def _grams(form: Column) -> Column:

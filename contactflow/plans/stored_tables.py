@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.functions.cleaning import strip_space
 from contactflow.operators.dimensions import bounded_broadcast
 
 ATTRIBUTES = ("nivel", "puntos", "segmento", "canal", "comentario")
@@ -57,13 +58,9 @@ def contact_last_campaign(campania_eos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("campanias"))
 
 
-def _strip_ws(c):
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def email_domain_summary(empresarios: DataFrame) -> DataFrame:
     """Contacts per email domain (text after the last '@'), case-insensitive."""
-    dom = F.lower(_strip_ws(F.substring_index(F.col("mail"), "@", -1)))
+    dom = F.lower(strip_space(F.substring_index(F.col("mail"), "@", -1)))
     return (empresarios.filter(F.col("mail").contains("@")).select(dom.alias("dominio"))
             .filter(F.col("dominio") != "").groupBy("dominio")
             .agg(F.count(F.lit(1)).alias("contactos")))

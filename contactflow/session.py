@@ -54,3 +54,21 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df):
+    """Checkpoints ``df`` to the shared folder, computing it only once.
+
+    A reliable checkpoint writes the data in a second pass; persisting first
+    lets that pass read the cached blocks instead of recomputing the plan.
+    The result no longer depends on its lineage, so it survives lost
+    executors and stays fixed for nondeterministic expressions.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -41,11 +41,12 @@ class CsvRead:
     rejects: DataFrame
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The header of one CSV file (its first line), parsed as CSV."""
-    first = spark.read.text(path).limit(1).collect()
+def header_names(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The header of the first file (its first line), parsed as CSV. Only that one
+    line is read; ``read_csv`` then checks every other file against it."""
+    first = spark.read.text(paths if isinstance(paths, str) else list(paths)).limit(1).collect()
     if not first:
-        raise ValueError(f"{path}: empty file, no header")
+        raise ValueError(f"{paths}: no lines, no header")
     return next(csv.reader(io.StringIO(first[0].value.lstrip(BOM))))
 
 
@@ -60,17 +61,21 @@ def check_header(names: Sequence[str], required: Sequence[str] = ()) -> None:
         raise ValueError(f"header lacks required columns: {missing}")
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], header: Sequence[str],
+def read_csv(spark: SparkSession, paths: str | Sequence[str], header: Sequence[str] | None = None,
              null_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False,
-             keep: Sequence[str] | None = None) -> CsvRead:
-    """Reads headed CSV files whose header must be exactly ``header``.
+             keep: Sequence[str] | None = None, required: Sequence[str] = ()) -> CsvRead:
+    """Reads headed CSV files that all share one header.
 
+    ``header`` is the expected header; by default it is taken from the first
+    file. It must not repeat a name and must hold every name in ``required``.
     Returns the data lines as ``source_file``, ``fila`` (1-based line after the
     header), any partition columns of the folder layout, and the columns in
-    ``keep`` (default: all of ``header``) as strings. Lines with more fields
-    than the header go to ``rejects`` with reason ``too_many_fields``.
+    ``keep`` (default: the whole header) as strings; other columns are
+    ignored. Lines with more fields than the header go to ``rejects`` with
+    reason ``too_many_fields``.
     """
-    check_header(header, keep or ())
+    header = list(header) if header is not None else header_names(spark, paths)
+    check_header(header, list(required) + list(keep or ()))
     cols = [f"c{i}" for i in range(len(header))]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols + [_SPARE]])
     reader = (spark.read.schema(schema).option("header", False).option("escape", '"')

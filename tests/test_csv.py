@@ -56,7 +56,12 @@ def test_header_rules(spark, workdir):
     with pytest.raises(ValueError, match="unexpected header"):
         read_csv(spark, f"{workdir}/h.csv", ["a", "b"]).lines.collect()
     with pytest.raises(ValueError, match="required"):
-        read_csv(spark, f"{workdir}/h.csv", ["x", "y"], keep=["x", "correo"])
+        read_csv(spark, f"{workdir}/h.csv", required=["x", "correo"])
+    got = read_csv(spark, f"{workdir}/h.csv", keep=["y"]).lines.collect()
+    assert [(r.fila, r.y) for r in got] == [(1, "2")]
+    _write(f"{workdir}/r.csv", "a,b,A\n1,2,3\n")
+    with pytest.raises(ValueError, match="repeated"):
+        read_csv(spark, f"{workdir}/r.csv")
 
 
 def test_written_csv_reads_back(spark, workdir):
