@@ -23,31 +23,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from contactflow.session import shared_dir, shuffle_partitions
+from contactflow.operators.dimensions import bounded_broadcast
+from contactflow.session import materialize, shared_dir, shuffle_partitions
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 100) -> DataFrame:
+                         key: str = "key", max_rounds: int = 100, hot_key_rows: int = 100_000) -> DataFrame:
     """``node`` and ``label`` (the smallest node of its component) for every node.
 
     ``nodes`` holds one column ``node``; ``memberships`` holds (``node``, ``key``)
-    pairs. Nodes without keys are their own component.
+    pairs. Nodes without keys are their own component. Keys with more than
+    ``hot_key_rows`` members are handled apart: their per-round minima (one
+    row per hot key, at most memberships / ``hot_key_rows`` rows) are
+    broadcast to members that stay spread by node, so no task receives all
+    members of a hot key.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
     parts = max(1, shuffle_partitions(spark))
-    m = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    # Two copies of the memberships, hash-partitioned by node and by key, so the
-    # joins of every round reuse their layout instead of shuffling them again.
-    m_by_n = m.repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
-    m_by_k = m.repartition(parts, "k").persist(StorageLevel.MEMORY_AND_DISK)
+    m = materialize(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
+    hot = materialize(m.groupBy("k").agg(F.count(F.lit(1)).alias("c"))
+                      .filter(F.col("c") > hot_key_rows).select("k"))
+    n_hot = hot.count()
+    if n_hot:
+        hot_b = bounded_broadcast(hot, max_rows=max(n_hot, 1))
+        m_hot = m.join(hot_b, "k", "left_semi").repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
+        m_cold = m.join(hot_b, "k", "left_anti")
+    else:
+        m_hot, m_cold = None, m
+    # The cold memberships, hash-partitioned by node and by key, so the joins of
+    # every round reuse their layout instead of shuffling them again.
+    m_by_n = m_cold.repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
+    m_by_k = m_cold.repartition(parts, "k").persist(StorageLevel.MEMORY_AND_DISK)
     labels = (nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
               .repartition(parts, "n"))
     previous = None
     try:
         for _ in range(max_rounds):
             key_min = m_by_n.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-            offered = m_by_k.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+            offered = m_by_k.join(key_min, "k").select("n", "kl")
+            if m_hot is not None:
+                hot_min = (m_hot.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
+                offered = offered.unionByName(
+                    m_hot.join(bounded_broadcast(hot_min, max_rows=max(n_hot, 1)), "k").select("n", "kl"))
+            offered = offered.groupBy("n").agg(F.min("kl").alias("offer"))
             step = (labels.join(offered, "n", "left")
                     .select("n", F.col("label").alias("old"),
                             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
@@ -69,4 +88,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     finally:
         m_by_n.unpersist()
         m_by_k.unpersist()
+        if m_hot is not None:
+            m_hot.unpersist()
     return labels.select(F.col("n").alias(node), "label")

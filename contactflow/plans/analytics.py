@@ -30,11 +30,15 @@ def call_duration_quantiles(calls: DataFrame, campania_eos: DataFrame, accuracy:
 
 
 def approx_contacts_called(calls: DataFrame, campania_eos: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct contacts called per campaign and month (HyperLogLog++)."""
-    j = calls.filter(F.col("id_campania_eo").isNotNull()).join(
-        campania_eos.select("id_campania_eo", "id_campania", "id_empresario"), "id_campania_eo", "inner")
-    return j.groupBy("id_campania", F.trunc(F.to_date("inicio"), "month").alias("mes")).agg(
-        F.approx_count_distinct("id_empresario", rsd).alias("contactos"))
+    """Approximate distinct contacts called per campaign and month (HyperLogLog++).
+
+    Calls are reduced to distinct (enrolment, month) pairs before the join,
+    so repeated calls to one enrolment never cross the shuffle twice.
+    """
+    called = (calls.filter(F.col("id_campania_eo").isNotNull())
+              .select("id_campania_eo", F.trunc(F.to_date("inicio"), "month").alias("mes")).distinct())
+    j = called.join(campania_eos.select("id_campania_eo", "id_campania", "id_empresario"), "id_campania_eo")
+    return j.groupBy("id_campania", "mes").agg(F.approx_count_distinct("id_empresario", rsd).alias("contactos"))
 
 
 def attribute_heavy_hitters(detalle_contactos: DataFrame) -> DataFrame:

@@ -124,28 +124,39 @@ def late_call_rows(calls: DataFrame, hours: int = 1) -> DataFrame:
 
 
 def orphan_calls(calls: DataFrame, campania_eos: DataFrame, usuarios: DataFrame) -> DataFrame:
-    """Calls with no enrolment, an unknown enrolment or an unknown agent (one row per reason)."""
+    """Calls with no enrolment, an unknown enrolment or an unknown agent (one row per reason).
+
+    Unknown ids are found among the distinct ids first, so the busiest agent's
+    calls are never shuffled to one task just to be compared with the users.
+    """
     no_eo = calls.filter(F.col("id_campania_eo").isNull()).select(
         "id_llamada", F.lit("sin_inscripcion").alias("motivo"))
-    unknown_eo = (calls.filter(F.col("id_campania_eo").isNotNull())
-                  .join(campania_eos.select("id_campania_eo"), "id_campania_eo", "left_anti")
+    eo_ids = calls.select("id_campania_eo").filter(F.col("id_campania_eo").isNotNull()).distinct()
+    unknown_eo_ids = eo_ids.join(campania_eos.select("id_campania_eo"), "id_campania_eo", "left_anti")
+    unknown_eo = (calls.join(unknown_eo_ids, "id_campania_eo", "left_semi")
                   .select("id_llamada", F.lit("inscripcion_desconocida").alias("motivo")))
-    unknown_agent = (calls.filter(F.col("id_usuario").isNotNull())
-                     .join(usuarios.select("id_usuario"), "id_usuario", "left_anti")
+    agent_ids = calls.select("id_usuario").filter(F.col("id_usuario").isNotNull()).distinct()
+    unknown_agent_ids = agent_ids.join(usuarios.select("id_usuario"), "id_usuario", "left_anti")
+    unknown_agent = (calls.join(unknown_agent_ids, "id_usuario", "left_semi")
                      .select("id_llamada", F.lit("agente_desconocido").alias("motivo")))
     return no_eo.unionByName(unknown_eo).unionByName(unknown_agent)
 
 
 def answer_rate_by_country(calls: DataFrame, campania_eos: DataFrame, empresarios: DataFrame,
                            paises: DataFrame) -> DataFrame:
-    """Calls and answer rate by the called contact's country (null when any link is missing)."""
+    """Calls and answer rate by the called contact's country (null when any link is missing).
+
+    Calls are first counted per enrolment, so the joins to enrolments and
+    contacts see one row per enrolment, not one per call.
+    """
+    per_eo = calls.groupBy("id_campania_eo").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("resultado") == ANSWERED, 1)).alias("a"))
     eo = campania_eos.select("id_campania_eo", "id_empresario")
     ct = empresarios.select("id_empresario", "id_pais")
-    j = (calls.select("id_campania_eo", "resultado").join(eo, "id_campania_eo", "left")
-         .join(ct, "id_empresario", "left"))
-    g = j.groupBy("id_pais").agg(
-        F.count(F.lit(1)).alias("llamadas"),
-        F.count(F.when(F.col("resultado") == ANSWERED, 1)).alias("contestadas"))
+    j = per_eo.join(eo, "id_campania_eo", "left").join(ct, "id_empresario", "left")
+    g = j.groupBy("id_pais").agg(F.sum("n").cast("bigint").alias("llamadas"),
+                                 F.sum("a").cast("bigint").alias("contestadas"))
     names = bounded_broadcast(paises.select("id_pais", "nombre"))
     return g.join(names, "id_pais", "left").select(
         "id_pais", "nombre", "llamadas", "contestadas",

@@ -70,10 +70,11 @@ def test_long_chain_and_hot_key(spark):
     lonely = [("z9999",)]
     nodes = spark.createDataFrame([(n,) for n, _ in chain + hot] + lonely, "node string").distinct()
     m = spark.createDataFrame(chain + hot, "node string, key string")
-    got = {r.node: r.label for r in connected_components(nodes, m).collect()}
-    assert all(got[f"n{i:04d}"] == "n0000" for i in range(200))
-    assert all(got[f"h{i:04d}"] == "h0000" for i in range(300))
-    assert got["z9999"] == "z9999"
+    for hot_rows in (100_000, 50):
+        got = {r.node: r.label for r in connected_components(nodes, m, hot_key_rows=hot_rows).collect()}
+        assert all(got[f"n{i:04d}"] == "n0000" for i in range(200))
+        assert all(got[f"h{i:04d}"] == "h0000" for i in range(300))
+        assert got["z9999"] == "z9999"
 
 
 def _grams(name):
