@@ -2,92 +2,69 @@
 
 Two nodes are connected when they share a key (an email, a phone), directly
 or through a chain. Nodes are never paired with each other: every key only
-reports the smallest label among its members, so the work per round is
-linear in the memberships even when one key holds a third of all nodes.
+reports the smallest representative among its members, so the work per
+round is linear in the memberships even when one key holds a third of all
+nodes (the per-key minimum is a grouped min with map-side partial
+aggregation, and the joins are ordinary shuffle joins that adaptive
+execution splits when a key is skewed).
 
-Each round
-1. takes, per key, the smallest label of its members (a grouped min with
-   map-side partial aggregation),
-2. gives each node the smallest of those over its keys,
-3. jumps pointers: a node adopts the label of its label,
-and is checkpointed to the shared folder, which cuts the lineage and lets a
-lost executor recompute one round instead of the whole history. Labels and
-memberships stay hash-partitioned by node (and by key), so a round shuffles
-only the per-key minima, the offers and the pointer jump. The loop ends when
-a round changes no label; only that yes/no reaches the driver.
+Each round contracts the graph:
+
+1. every key takes the smallest representative among its members, and every
+   representative points to the smallest of those over its keys (never
+   larger than itself), which links the representatives into trees;
+2. the pointers are compressed by repeated jumping (parent of the parent)
+   until every representative points at the root of its tree;
+3. memberships are rewritten to the roots and deduplicated, and every
+   original node follows its representative.
+
+Every representative that shares a key with another ends up in a tree of at
+least two, so each round at least halves the representatives still linked
+to others: the rounds grow with the logarithm of the component size, and a
+chain of any length collapses in one round. Each step's table is
+checkpointed to the shared folder, which cuts the lineage and lets a lost
+executor recompute one step instead of the whole history. The loop ends
+when every key has a single representative; only yes/no answers reach the
+driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from contactflow.operators.dimensions import bounded_broadcast
-from contactflow.session import materialize, shared_dir, shuffle_partitions
+from contactflow.session import materialize
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 100, hot_key_rows: int = 100_000) -> DataFrame:
+                         key: str = "key", max_rounds: int = 100) -> DataFrame:
     """``node`` and ``label`` (the smallest node of its component) for every node.
 
     ``nodes`` holds one column ``node``; ``memberships`` holds (``node``, ``key``)
-    pairs. Nodes without keys are their own component. Keys with more than
-    ``hot_key_rows`` members are handled apart: their per-round minima (one
-    row per hot key, at most memberships / ``hot_key_rows`` rows) are
-    broadcast to members that stay spread by node, so no task receives all
-    members of a hot key.
+    pairs. Nodes without keys are their own component.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    parts = max(1, shuffle_partitions(spark))
-    m = materialize(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
-    hot = materialize(m.groupBy("k").agg(F.count(F.lit(1)).alias("c"))
-                      .filter(F.col("c") > hot_key_rows).select("k"))
-    n_hot = hot.count()
-    if n_hot:
-        hot_b = bounded_broadcast(hot, max_rows=max(n_hot, 1))
-        m_hot = m.join(hot_b, "k", "left_semi").repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
-        m_cold = m.join(hot_b, "k", "left_anti")
-    else:
-        m_hot, m_cold = None, m
-    # The cold memberships, hash-partitioned by node and by key, so the joins of
-    # every round reuse their layout instead of shuffling them again.
-    m_by_n = m_cold.repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
-    m_by_k = m_cold.repartition(parts, "k").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = (nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
-              .repartition(parts, "n"))
-    previous = None
-    try:
+    edges = materialize(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
+    rep = nodes.select(F.col(node).alias("v")).distinct().withColumn("r", F.col("v"))
+    for _ in range(max_rounds):
+        key_min = edges.groupBy("k").agg(F.min("n").alias("km"))
+        parents = materialize(edges.join(key_min, "k").groupBy("n").agg(F.min("km").alias("p")))
+        if parents.filter(F.col("p") < F.col("n")).limit(1).count() == 0:
+            break
         for _ in range(max_rounds):
-            key_min = m_by_n.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-            offered = m_by_k.join(key_min, "k").select("n", "kl")
-            if m_hot is not None:
-                hot_min = (m_hot.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
-                offered = offered.unionByName(
-                    m_hot.join(bounded_broadcast(hot_min, max_rows=max(n_hot, 1)), "k").select("n", "kl"))
-            offered = offered.groupBy("n").agg(F.min("kl").alias("offer"))
-            step = (labels.join(offered, "n", "left")
-                    .select("n", F.col("label").alias("old"),
-                            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
-            parent = step.select(F.col("n").alias("label"), F.col("label").alias("grand"))
-            jumped = (step.join(parent, "label", "left")
-                      .select("n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-                              (F.col("label") != F.col("old")).alias("changed"))
-                      .repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK))
-            jumped = jumped.checkpoint(eager=True)
-            if previous is not None:
-                previous.unpersist()
-            previous = jumped
-            moved = jumped.filter("changed").limit(1).count()
-            labels = jumped.drop("changed")
-            if moved == 0:
+            up = parents.select(F.col("n").alias("p"), F.col("p").alias("pp"))
+            jumped = materialize(parents.join(up, "p", "left").select(
+                "n", F.coalesce(F.col("pp"), F.col("p")).alias("p"),
+                (F.coalesce(F.col("pp"), F.col("p")) != F.col("p")).alias("changed")))
+            parents = jumped.drop("changed")
+            if jumped.filter("changed").limit(1).count() == 0:
                 break
-        else:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    finally:
-        m_by_n.unpersist()
-        m_by_k.unpersist()
-        if m_hot is not None:
-            m_hot.unpersist()
-    return labels.select(F.col("n").alias(node), "label")
+        moves = parents.filter(F.col("p") != F.col("n")).withColumnRenamed("p", "to")
+        edges = materialize(
+            edges.join(moves, "n", "left")
+            .select(F.coalesce(F.col("to"), F.col("n")).alias("n"), "k").distinct())
+        rep = materialize(
+            rep.join(moves.withColumnRenamed("n", "r"), "r", "left")
+            .select("v", F.coalesce(F.col("to"), F.col("r")).alias("r")))
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return rep.select(F.col("v").alias(node), F.col("r").alias("label"))
