@@ -76,10 +76,15 @@ def name_form(c: Column) -> Column:
     return F.lower(strip_space(collapse_space(c)))
 
 
-def _grams(form: Column) -> Column:
+def _gram_rows(people: DataFrame, form: Column) -> DataFrame:
+    """One row per position of every three-character substring of ``form``
+    (a gram repeated in one name gives several rows; names under three
+    characters give none). Built from ``explode`` over a sequence so it stays
+    in generated code."""
     n = F.length(form)
-    return F.when(n >= 3, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), n - 2), lambda i: F.substring(form, i, 3)))).otherwise(F.array())
+    return (people.withColumn("__form", form)
+            .withColumn("__i", F.explode(F.when(n >= 3, F.sequence(F.lit(1), n - 2))))
+            .withColumn("gram", F.expr("substring(__form, __i, 3)")).drop("__form", "__i"))
 
 
 def similar_contact_names(empresarios: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -89,29 +94,30 @@ def similar_contact_names(empresarios: DataFrame, threshold: float = 0.8) -> Dat
     Exact prefix filtering keeps the candidate join small: grams are ordered
     from rarest to most common, and two sets with similarity t or more must
     share one of the first |A| - ceil(t·|A|) + 1 grams of each. Candidates also
-    pass a size filter before the exact similarity is computed.
+    pass a size filter. Each side carries its whole gram set, so the exact
+    similarity is computed on the joined row, and a pair sharing several
+    prefix grams is kept only at the first of them (no distinct, no second
+    join back to the sets).
     """
-    people = (empresarios.filter(F.col("id_pais").isNotNull())
-              .select("id_empresario", "id_pais", _grams(name_form(F.col("nombre"))).alias("g"))
-              .filter(F.size("g") > 0))
-    exploded = people.select("id_empresario", "id_pais", F.explode("g").alias("gram"))
+    people = empresarios.filter(F.col("id_pais").isNotNull()).select("id_empresario", "id_pais", "nombre")
+    exploded = _gram_rows(people, name_form(F.col("nombre"))).drop("nombre")
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))
     ranked = exploded.join(freq, "gram")
     ordered = ranked.groupBy("id_empresario", "id_pais").agg(
-        F.array_sort(F.collect_list(F.struct("f", "gram"))).alias("o"))
+        F.array_sort(F.collect_set(F.struct("f", "gram"))).alias("o"))
     size = F.size("o")
     prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    prefixes = ordered.select("id_empresario", "id_pais", size.alias("sz"),
-                              F.explode(F.slice("o", 1, prefix_len)).alias("p")).select(
-        "id_empresario", "id_pais", "sz", F.col("p.gram").alias("gram"))
+    prefixes = ordered.select(
+        "id_empresario", "id_pais", size.alias("sz"), F.col("o")["gram"].alias("g"),
+        F.slice("o", 1, prefix_len).alias("pa")).select("*", F.explode("pa").alias("p"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = a.join(b, (F.col("a.id_pais") == F.col("b.id_pais")) & (F.col("a.gram") == F.col("b.gram"))
+    cand = a.join(b, (F.col("a.id_pais") == F.col("b.id_pais")) & (F.col("a.p.gram") == F.col("b.p.gram"))
                   & (F.col("a.id_empresario") < F.col("b.id_empresario"))
                   & (F.col("b.sz") >= F.col("a.sz") * threshold - 1e-9)
                   & (F.col("a.sz") >= F.col("b.sz") * threshold - 1e-9))
-    pairs = cand.select(F.col("a.id_empresario").alias("id_a"), F.col("b.id_empresario").alias("id_b")).distinct()
-    sets = people.select("id_empresario", "g")
-    j = (pairs.join(sets.withColumnRenamed("id_empresario", "id_a").withColumnRenamed("g", "ga"), "id_a")
-         .join(sets.withColumnRenamed("id_empresario", "id_b").withColumnRenamed("g", "gb"), "id_b"))
-    sim = (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).cast("double")
-    return j.select("id_a", "id_b", sim.alias("similitud")).filter(F.col("similitud") >= threshold)
+    first_shared = F.element_at(F.array_intersect(F.col("a.pa"), F.col("b.pa")), 1) == F.col("a.p")
+    sim = (F.size(F.array_intersect("a.g", "b.g")) / F.size(F.array_union("a.g", "b.g"))).cast("double")
+    return (cand.filter(first_shared)
+            .select(F.col("a.id_empresario").alias("id_a"), F.col("b.id_empresario").alias("id_b"),
+                    sim.alias("similitud"))
+            .filter(F.col("similitud") >= threshold))
