@@ -23,7 +23,9 @@ least two, so each round at least halves the representatives still linked
 to others: the rounds grow with the logarithm of the component size, and a
 chain of any length collapses in one round. Each step's table is
 checkpointed to the shared folder, which cuts the lineage and lets a lost
-executor recompute one step instead of the whole history. The loop ends
+executor recompute one step instead of the whole history; the jumps need it
+most, since each one joins the previous table with itself and an uncut plan
+would double in size with every jump. The loop ends
 when every key has a single representative; only yes/no answers reach the
 driver.
 """
