@@ -1,5 +1,6 @@
 """Operator laws: idempotent mutations, ids independent of partitioning, reshaping counts,
-scans equal to single-task windows, and a JDBC round trip on embedded Derby."""
+scans equal to single-task windows, a JDBC round trip on embedded Derby, and appends
+that keep repeated rows and nulls."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from contactflow.operators.mutations import (
 )
 from contactflow.operators.reshape import drop_incomplete, project, split_columns, unpivot_attributes, with_constants
 from contactflow.operators.scan import prefix_scan
+from contactflow.sources.csv import append_rows
 from contactflow.sources.tables import read_table
 
 
@@ -118,3 +120,16 @@ def test_jdbc_round_trip_on_embedded_derby(spark, workdir):
     df.write.format("jdbc").options(**opts).option("dbtable", "PAISES").mode("overwrite").save()
     back = read_table(spark, "PAISES", ["ID_PAIS", "NOMBRE"], fmt="jdbc", options=opts)
     assert _set(back) == [(1, "México"), (2, None)]
+
+
+def test_append_rows_keeps_repeats_and_nulls(spark, workdir):
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "id_campania_eo long, valor string")
+    append_rows(rows, f"{workdir}/detalle")
+    append_rows(rows, f"{workdir}/detalle")
+    back = spark.read.parquet(f"{workdir}/detalle")
+    assert _set(back) == sorted([(1, "x")] * 4 + [(2, None)] * 2, key=repr)
+    opts = {"url": f"jdbc:derby:{workdir}/derby-append;create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows.limit(0).write.format("jdbc").options(**opts).option("dbtable", "DETALLE").mode("overwrite").save()
+    append_rows(rows, "DETALLE", fmt="jdbc", options=opts)
+    append_rows(rows, "DETALLE", fmt="jdbc", options=opts)
+    assert read_table(spark, "DETALLE", ["ID_CAMPANIA_EO"], fmt="jdbc", options=opts).count() == 6
