@@ -7,11 +7,13 @@ and restart at any point neither loses nor repeats output:
 
 * labelling is stateless and goes to a file sink partitioned by status;
 * deduplication keeps state only for one hour of capture time;
-* counts per minute of event time and the latest state of every call are
-  aggregations that accept deliveries up to ``lateness`` after the event;
-  each micro-batch writes its updated rows under its own batch folder
-  (overwritten if the batch is replayed), and readers keep the newest row
-  per key.
+* counts per minute of event time are an aggregation that accepts
+  deliveries up to ``lateness`` after the event; each micro-batch writes
+  its updated rows under its own batch folder (overwritten if the batch is
+  replayed), and readers keep the newest row per key;
+* the latest state of every call keeps no per-call state: each micro-batch
+  writes partial results per call to its own batch folder, and the reader
+  combines them (latest event, summed counts).
 """
 
 from __future__ import annotations
@@ -79,19 +81,43 @@ def start_event_counts(stream: DataFrame, key: bytes, out: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
+def _call_partials(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct("ts", "event_id")
+        partial = batch.groupBy("id_llamada").agg(
+            F.max_by(F.struct("ts", "event_id", "evento", "agente"), order).alias("ultimo"),
+            F.count(F.lit(1)).alias("n_eventos"))
+        partial.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    return write
+
+
 def start_call_state(stream: DataFrame, key: bytes, out: str, checkpoint: str,
                      lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Latest accepted event (by ts, then event id) and event count of every call."""
-    acc = _accepted_once(stream, key, lateness).filter(F.col("id_llamada").isNotNull())
-    order = F.struct("ts", "event_id")
-    state = acc.groupBy("id_llamada").agg(
-        F.max_by("evento", order).alias("evento"), F.max_by("agente", order).alias("agente"),
-        F.max_by("ts", order).alias("ts"), F.count(F.lit(1)).alias("n_eventos"))
-    writer = (state.writeStream.outputMode("update").foreachBatch(_versioned_sink(out))
+    """Latest accepted event (by ts, then event id) and event count of every call.
+
+    The only state is the deduplication of copies, dropped once the watermark
+    passes an event. Every micro-batch writes, per call it touches, its latest
+    event and its count of new events to its own batch folder, and
+    ``read_call_state`` combines the folders, so no state is kept per call and
+    a call that receives events days apart is still counted whole.
+    """
+    acc = (_accepted_once(stream, key, lateness).filter(F.col("id_llamada").isNotNull())
+           .select("id_llamada", "ts", "event_id", "evento", "agente"))
+    writer = (acc.writeStream.outputMode("append").foreachBatch(_call_partials(out))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def read_call_state(spark: SparkSession, out: str) -> DataFrame:
+    """The state of every call written so far by ``start_call_state``."""
+    parts = spark.read.parquet(out)
+    merged = parts.groupBy("id_llamada").agg(
+        F.max_by("ultimo", F.struct("ultimo.ts", "ultimo.event_id")).alias("u"),
+        F.sum("n_eventos").alias("n_eventos"))
+    return merged.select("id_llamada", F.col("u.evento").alias("evento"), F.col("u.agente").alias("agente"),
+                         F.col("u.ts").alias("ts"), "n_eventos")
+
+
 def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The newest row per key across the batch folders of a versioned sink."""
     rows = spark.read.parquet(out)
