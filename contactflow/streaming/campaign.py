@@ -20,6 +20,8 @@ which costs each batch only the size of its own files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,14 +66,22 @@ class CampaignStreamLoader:
             def put(df: DataFrame, name: str) -> None:
                 df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
 
-            put(cl.winning_records(lines, self.paises, self.centros), "contacts")
-            put(enrol.select("id_campania_eo", "id_empresario", "id_campania"), "enrolments")
-            put(cl.new_details(lines, enrol), "details")
             named = cl.kept_lines(lines).select("pais", "id_campania").distinct()
-            put(named.join(self.paises.select(F.col("nombre").alias("pais"), "id_pais"), "pais")
-                .select("id_pais", "id_campania").distinct(), "countries")
-            put(cl.load_rejects(lines), "rejects")
+            outputs = {
+                "contacts": cl.winning_records(lines, self.paises, self.centros),
+                "enrolments": enrol.select("id_campania_eo", "id_empresario", "id_campania"),
+                "details": cl.new_details(lines, enrol),
+                "countries": named.join(self.paises.select(F.col("nombre").alias("pais"), "id_pais"), "pais")
+                .select("id_pais", "id_campania").distinct(),
+                "rejects": cl.load_rejects(lines),
+            }
+            # The outputs are independent Spark jobs; submitting them together lets
+            # the scheduler fill the cores one of them leaves idle.
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                for done in [pool.submit(put, df, name) for name, df in outputs.items()]:
+                    done.result()
             top = enrol.agg(F.max("id_campania_eo")).first()[0]
+            # Written last, once every output of the batch is in place.
             put(spark.createDataFrame([(int(top if top is not None else start),)], "max_id long"), "meta")
         finally:
             lines.unpersist()
