@@ -67,6 +67,13 @@ def load_campaign_first_only(spark: SparkSession, folder: str) -> DataFrame:
     return cl.first_only_load(t.carga_campania, t.campania_eos)
 
 
+def load_campaign_first_only_enrolments(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrolments the once-per-file load variant appends."""
+    t = TableSet(spark, folder)
+    return cl.first_only_enrolments(t.carga_campania, t.campania_eos).select(
+        "id_campania_eo", "id_empresario", "id_campania")
+
+
 def unpivot_campaign_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return cl.unpivot_campaign_attributes(TableSet(spark, folder).carga_campania)
 

@@ -211,14 +211,21 @@ def campaign_countries(lines: DataFrame, paises: DataFrame, campanias_paises: Da
     return insert_if_absent(stored, pairs, ["id_pais", "id_campania"])
 
 
-def first_only_load(lines: DataFrame, campania_eos: DataFrame,
-                    attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Enrolments and attribute rows when each key is enrolled once per file."""
+def first_only_enrolments(lines: DataFrame, campania_eos: DataFrame,
+                          attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The first line (lowest fila) of every key in every accepted file, with its
+    new enrolment id and its attribute columns: each key is enrolled once per file."""
     kept = kept_lines(lines)
     first = dedup_by_key(kept.select("subido_en", "archivo", "fila", "id_empresario", "id_campania",
                                      *attributes),
                          ["archivo", "id_empresario"], ["fila"], keep="first")
-    numbered = insert_with_keys(campania_eos, first, "id_campania_eo", LINE_ORDER)
+    return insert_with_keys(campania_eos, first, "id_campania_eo", LINE_ORDER)
+
+
+def first_only_load(lines: DataFrame, campania_eos: DataFrame,
+                    attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Attribute rows of the new enrolments when each key is enrolled once per file."""
+    numbered = first_only_enrolments(lines, campania_eos, attributes)
     return unpivot_attributes(numbered, ["id_campania_eo", "id_campania", "id_empresario"], attributes)
 
 

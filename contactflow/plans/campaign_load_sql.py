@@ -153,6 +153,17 @@ UNION ALL SELECT id_campania_eo, id_campania, id_empresario, 'canal', canal FROM
 UNION ALL SELECT id_campania_eo, id_campania, id_empresario, 'comentario', comentario FROM ids
 """
 
+LOAD_CAMPAIGN_FIRST_ONLY_ENROLMENTS_SQL = f"""
+WITH {_KEPT},
+firsts AS (
+  SELECT * FROM kept
+  QUALIFY row_number() OVER (PARTITION BY archivo, id_empresario ORDER BY fila) = 1)
+SELECT (SELECT coalesce(max(id_campania_eo), 0) FROM campania_eos)
+         + row_number() OVER (ORDER BY subido_en, archivo, fila) AS id_campania_eo,
+       id_empresario, id_campania
+FROM firsts
+"""
+
 UNPIVOT_CAMPAIGN_ATTRIBUTES_SQL = """
 SELECT archivo, fila, id_empresario, 'nivel' AS nombre_detalle, nivel AS valor_detalle FROM carga_campania
 UNION ALL SELECT archivo, fila, id_empresario, 'puntos', puntos FROM carga_campania

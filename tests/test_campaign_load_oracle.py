@@ -17,6 +17,7 @@ CASES = [
     ("load_campaign_countries", q.LOAD_CAMPAIGN_COUNTRIES_SQL),
     ("load_campaign_rejects", q.LOAD_CAMPAIGN_REJECTS_SQL),
     ("load_campaign_first_only", q.LOAD_CAMPAIGN_FIRST_ONLY_SQL),
+    ("load_campaign_first_only_enrolments", q.LOAD_CAMPAIGN_FIRST_ONLY_ENROLMENTS_SQL),
     ("unpivot_campaign_attributes", q.UNPIVOT_CAMPAIGN_ATTRIBUTES_SQL),
     ("campaign_file_reconciliation", q.CAMPAIGN_FILE_RECONCILIATION_SQL),
     ("contact_changes", q.CONTACT_CHANGES_SQL),
