@@ -117,3 +117,32 @@ def test_repointed_enrolments_follow_groups(spark):
            for r in jobs.repointed_enrolments(spark, folder).collect()}
     assert got == {e["id_campania_eo"]: (groups.get(e["id_empresario"], e["id_empresario"]), e["id_empresario"],
                                          e["id_campania"]) for e in eos}
+
+
+def test_similar_names_on_awkward_rows(spark):
+    from contactflow.plans.identity import similar_contact_names
+
+    # Made-up contacts: repeated grams, Unicode spaces, case, short names, missing country,
+    # a repeated id, and identical names in two countries.
+    rows = [("c01", "Ana Ana Anabel", 1), ("c02", "ana\u2003 ana\u00a0anabel", 1), ("c03", "ANA ANA ANABELA", 1),
+            ("c04", "aaaa", 1), ("c05", "aaaaa", 1), ("c06", "ab", 1), ("c07", "ab", 1),
+            ("c08", "Rosa Ruiz", 2), ("c09", "Rosa Ruiz", 3), ("c10", " Rosa Ruiz ", 2),
+            ("c11", "Rosa Ruiz", None), ("c12", "Luisa Paz", 2), ("c12", "Luisa Paz", 2), ("c13", "Luisa Paz", 2)]
+    df = spark.createDataFrame([(i, n, p, "", "", "", "") for i, n, p in rows],
+                               "id_empresario string, nombre string, id_pais int, mail string, telefono string, "
+                               "celular string, sexo string")
+    people = {}
+    for i, n, p in rows:
+        if p is not None and _grams(n):
+            people.setdefault((i, p), _grams(n))
+    expected = {}
+    for (a, pa), ga in people.items():
+        for (b, pb), gb in people.items():
+            if pa == pb and a < b:
+                s = len(ga & gb) / len(ga | gb)
+                if s >= 0.8:
+                    expected[(a, b)] = s
+    got = [(r.id_a, r.id_b, r.similitud) for r in similar_contact_names(df).collect()]
+    assert len(got) == len({(a, b) for a, b, _ in got})
+    assert {(a, b): s for a, b, s in got} == pytest.approx(expected)
+    assert ("c04", "c05") in expected and ("c01", "c02") in expected and ("c08", "c10") in expected
