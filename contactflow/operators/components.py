@@ -16,7 +16,9 @@ Each round contracts the graph:
 2. the pointers are compressed by repeated jumping (parent of the parent)
    until every representative points at the root of its tree;
 3. memberships are rewritten to the roots and deduplicated, and every
-   original node follows its representative.
+   original node follows its representative. A key left with a single
+   representative can link nothing more, so its membership is dropped: each
+   round works only on the keys that still join two representatives.
 
 Every representative that shares a key with another ends up in a tree of at
 least two, so each round at least halves the representatives still linked
@@ -26,7 +28,7 @@ checkpointed to the shared folder, which cuts the lineage and lets a lost
 executor recompute one step instead of the whole history; the jumps need it
 most, since each one joins the previous table with itself and an uncut plan
 would double in size with every jump. The loop ends
-when every key has a single representative; only yes/no answers reach the
+when no key is left with two representatives; only yes/no answers reach the
 driver.
 """
 
@@ -34,6 +36,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from contactflow.session import materialize
 
@@ -48,9 +51,12 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     edges = materialize(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
     rep = nodes.select(F.col(node).alias("v")).distinct().withColumn("r", F.col("v"))
     for _ in range(max_rounds):
-        key_min = edges.groupBy("k").agg(F.min("n").alias("km"))
-        parents = materialize(edges.join(key_min, "k").groupBy("n").agg(F.min("km").alias("p")))
+        key_min = (edges.groupBy("k").agg(F.min("n").alias("km"), F.count(F.lit(1)).alias("__reps"))
+                   .filter(F.col("__reps") > 1).drop("__reps"))
+        live = edges.join(key_min, "k").persist(StorageLevel.MEMORY_AND_DISK)
+        parents = materialize(live.groupBy("n").agg(F.min("km").alias("p")))
         if parents.filter(F.col("p") < F.col("n")).limit(1).count() == 0:
+            live.unpersist()
             break
         for _ in range(max_rounds):
             up = parents.select(F.col("n").alias("p"), F.col("p").alias("pp"))
@@ -62,8 +68,9 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
                 break
         moves = parents.filter(F.col("p") != F.col("n")).withColumnRenamed("p", "to")
         edges = materialize(
-            edges.join(moves, "n", "left")
+            live.select("n", "k").join(moves, "n", "left")
             .select(F.coalesce(F.col("to"), F.col("n")).alias("n"), "k").distinct())
+        live.unpersist()
         rep = materialize(
             rep.join(moves.withColumnRenamed("n", "r"), "r", "left")
             .select("v", F.coalesce(F.col("to"), F.col("r")).alias("r")))
