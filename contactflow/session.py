@@ -47,6 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -28,12 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contactflow.operators.ids import number_rows
 from contactflow.plans import campaign_load as cl
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from contactflow.session import path_exists
 
 
 class CampaignStreamLoader:
@@ -47,7 +42,7 @@ class CampaignStreamLoader:
 
     def _previous_max(self, spark: SparkSession, batch_id: int) -> int:
         meta = f"{self.out}/meta"
-        if _exists(spark, meta):
+        if path_exists(spark, meta):
             earlier = spark.read.parquet(meta).filter(F.col("batch") < batch_id)
             top = earlier.agg(F.max_by("max_id", "batch")).first()[0]
             if top is not None:
@@ -100,7 +95,7 @@ def start_campaign_stream(stream: DataFrame, paises: DataFrame, centros: DataFra
 
 def _log(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
     path = f"{out.rstrip('/')}/{name}"
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema + ", batch int")
 

@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactflow.plans.events import decode_fields, label_events
+from contactflow.session import path_exists
 
 DEFAULT_LATENESS = "7 hours"
+CALL_STATE_SCHEMA = "id_llamada bigint, evento string, agente bigint, ts timestamp_ntz, n_eventos bigint"
+EVENT_COUNTS_SCHEMA = "minuto timestamp_ntz, evento string, n bigint"
 
 
 def _trigger(writer, available_now: bool):
@@ -109,7 +112,10 @@ def start_call_state(stream: DataFrame, key: bytes, out: str, checkpoint: str,
 
 
 def read_call_state(spark: SparkSession, out: str) -> DataFrame:
-    """The state of every call written so far by ``start_call_state``."""
+    """The state of every call written so far by ``start_call_state`` (no rows
+    before its first micro-batch)."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], CALL_STATE_SCHEMA)
     parts = spark.read.parquet(out)
     merged = parts.groupBy("id_llamada").agg(
         F.max_by("ultimo", F.struct("ultimo.ts", "ultimo.event_id")).alias("u"),
@@ -118,9 +124,17 @@ def read_call_state(spark: SparkSession, out: str) -> DataFrame:
                          F.col("u.ts").alias("ts"), "n_eventos")
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest row per key across the batch folders of a versioned sink."""
+def read_latest(spark: SparkSession, out: str, keys: list[str], empty_schema: str | None = None) -> DataFrame:
+    """The newest row per key across the batch folders of a versioned sink; an
+    empty table of ``empty_schema`` when no micro-batch has written yet."""
+    if empty_schema is not None and not path_exists(spark, out):
+        return spark.createDataFrame([], empty_schema)
     rows = spark.read.parquet(out)
     cols = [c for c in rows.columns if c != "batch"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("r"))
     return newest.select(*keys, *[F.col("r")[c].alias(c) for c in cols if c not in keys]).select(*cols)
+
+
+def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The counts per minute and type written so far by ``start_event_counts``."""
+    return read_latest(spark, out, ["minuto", "evento"], EVENT_COUNTS_SCHEMA)
