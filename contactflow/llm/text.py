@@ -39,7 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers_of(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, PIECE + 1), base, np.uint64)
+        steps = np.full(max(n, 2 * PIECE), base, np.uint64)
         steps[0] = 1
         have = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return have[:n]
@@ -59,6 +59,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+class RunHashes:
+    """Hashes of any runs of ``data``, each in constant time, from one running sum."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = _VALUE):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * _powers_of(_BASE, len(data)), out=self._sums[1:])
+        self._back = _powers_of(_BASE_INVERSE, len(data) + 1)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._back[start])
+
+    def grams(self, n: int) -> np.ndarray:
+        """The hash of every run of ``n`` bytes, by its first position."""
+        return mix((self._sums[n:] - self._sums[:-n]) * self._back[: len(self._sums) - n])
+
+
 class Words(NamedTuple):
     """Words in text order: byte positions, 64-bit hash and index of their document."""
 
@@ -106,9 +122,7 @@ def words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
         first[cuts] = solid[cuts]
         last[cuts - 1] = solid[cuts - 1]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(values[part] * _powers_of(_BASE, len(part)), out=sums[1:])
-        found.append((start + lo, end + lo, mix((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(part))[start])))
+        found.append((start + lo, end + lo, RunHashes(part, values)(start, end)))
     start, end, hashed = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (
         np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     return Words(start, end, hashed, np.searchsorted(offsets, start, "right") - 1)
