@@ -58,22 +58,35 @@ def _sketcher(words: int, k: int):
     return run
 
 
-def _set_maker(words: int):
+def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Whole shingle sets of the documents in ``ids``.
+
+    A bitmap of hashed ids, 32 MB at most, lets each task pass over nearly all other
+    texts where they lie, so that sets are shuffled and not the corpus.
+    """
+    bits = min(1 << 28, 1 << max(20, (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
+    parts = (ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for part in parts:
+        found = np.frombuffer(part["bits"], np.uint8)
+        at = (part["part"] - 1) * len(found)
+        bitmap[at: at + len(found)] = found
+    held = texts.sparkSession.sparkContext.broadcast(bitmap)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                part = batch.slice(lo, 256)
+            at = batch.column(2).to_numpy()
+            asked = batch.filter(pa.array((held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+            for lo in range(0, asked.num_rows, 256):
+                part = asked.slice(lo, 256)
                 sets = list(shingle_sets(part.column(1), words))
-                at = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
+                ends = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(sets)))],
-                    ["id", "shingles"])
-    return run
-
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
 
-def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Whole shingle sets of the documents in ``ids``."""
-    return texts.join(ids, "id", "left_semi").mapInArrow(_set_maker(words), "id long, shingles array<long>")
+    return texts.withColumn("at", place - 1).mapInArrow(run, "id long, shingles array<long>").join(ids, "id", "left_semi")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,24 +146,24 @@ def _across_groups(texts: DataFrame, lists: DataFrame, sketches: DataFrame, grou
     shared = (rows.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi"),
                                           F.min("n").alias("smallest"), F.count(F.lit(1)).alias("holders"))
               .filter("lo < hi").drop("lo", "hi"))
-    rows = rows.join(shared, "shingle")
     # overlap with another group is at most `open`; a partner of size m needs percent * (n + m) / (100 + percent)
-    bound = rows.groupBy("id").agg(F.count(F.lit(1)).alias("open"), F.min("smallest").alias("smallest"), F.first("n").alias("n"))
-    largest = F.floor(F.col("open") * (100 + percent) / percent) - F.col("n")
-    bound = (bound.withColumn("largest", largest)
-             .filter((100 * F.col("open") >= percent * F.col("n")) & (F.col("largest") >= F.col("smallest"))
-                     & (100 * F.col("largest") >= percent * F.col("n")))
-             .select("id", "open", "largest"))
-    lists_of = (rows.drop("smallest").join(bound, "id").groupBy("id", "group", "n", "open", "largest")
-                .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("rare")))
+    lists_of = (rows.select("id", "shingle").join(shared, "shingle").groupBy("id")
+                .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("rare"), F.min("smallest").alias("smallest"))
+                .join(sets.select("id", "group", F.size("shingles").alias("n")), "id")
+                .withColumn("open", F.size("rare"))
+                .withColumn("largest", F.floor(F.col("open") * (100 + percent) / percent) - F.col("n"))
+                .filter((100 * F.col("open") >= percent * F.col("n")) & (F.col("largest") >= F.col("smallest"))
+                        & (100 * F.col("largest") >= percent * F.col("n"))))
     # at least ceil(p * n) of the open shingles are shared, so one of the rarest open - ceil(p * n) + 1 is
     prefix = F.expr(f"slice(rare, 1, cast(open - ceil({percent} * n / 100) + 1 as int))")
-    firsts = staged(lists_of.select("id", "group", "n", "open", "largest", F.explode(prefix).alias("at"))
-                    .select("id", "group", "n", "largest", F.col("at.shingle").alias("shingle")), "prefixes")
+    # two sets share no more than what follows their first common shingle, in this order
+    firsts = staged(lists_of.select("id", "group", "n", "open", "largest", F.posexplode(prefix).alias("before", "at"))
+                    .select("id", "group", "n", "largest", F.col("at.shingle").alias("shingle"), (F.col("open") - F.col("before")).alias("rest")), "prefixes")
     x, y = firsts.alias("x"), firsts.alias("y")
     pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
                     & (F.col("x.group") != F.col("y.group")) & (F.col("x.n") <= F.col("y.largest"))
                     & (F.col("y.n") <= F.col("x.largest"))
+                    & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n")))
                     & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     return _verified(pairs, sets.select("id", "shingles"), percent)
