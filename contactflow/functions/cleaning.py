@@ -21,10 +21,12 @@ MISSING_TOKENS = (
 # The values the sex column of the contact table accepts.
 SEX_VALUES = ("Masculino", "Femenino", "Default")
 
-# Accepted sign-up date layouts, tried in this order.
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
+# Accepted date layouts, with the groups that hold year, month, day and time:
+# yyyy-MM-dd, alone or with HH:mm:ss after a space or T, and M/d/yyyy.
+_ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z"
+_US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
-_WHOLE_RE = r"^[+-]?[0-9]+(\.0+)?$"
+_WHOLE_RE = r"\A([+-]?[0-9]+)(\.0+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,33 +62,37 @@ def text_or_default(c: Column | str, default: str = "") -> Column:
 
 
 def is_whole_number(c: Column | str) -> Column:
-    """True when the text is an integer, optionally written with a zero fraction ('30.0')."""
-    return F.coalesce(_col(c).rlike(_WHOLE_RE), F.lit(False))
+    """True when the text is an integer that a bigint holds, optionally with a zero fraction ('30.0')."""
+    return to_nullable_long(c).isNotNull()
 
 
 def to_nullable_long(c: Column | str) -> Column:
     """Lossless integer cast: '30' and '30.0' give 30; null and anything else give null."""
     c = _col(c)
-    digits = F.regexp_extract(c, r"^([+-]?[0-9]+)(\.0+)?$", 1)
-    return F.when(is_whole_number(c), digits.try_cast("bigint"))
+    return F.regexp_extract(c, _WHOLE_RE, 1).try_cast("bigint")
 
 
-def parse_timestamp(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """First format that parses the text exactly, as ``timestamp_ntz``; otherwise null.
+def parse_timestamp(c: Column | str) -> Column:
+    """The date or time in one of the accepted layouts, as ``timestamp_ntz``; otherwise null.
 
-    Impossible dates such as 2024-02-30 give null. Parsing uses the session
-    time zone only to build an instant that is turned straight back into the
-    same wall-clock value, so any session zone without a daylight-saving gap at
-    midnight gives the same result; jobs run with UTC.
+    Impossible dates such as 2024-02-30 give null. The value is built from its
+    parts, so the session's time zone plays no role.
     """
     c = _col(c)
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
 
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract(c, pattern, group).try_cast("int")
 
-def is_bad_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    clock = [F.coalesce(part(_ISO_DATE, i), F.lit(0)) for i in (4, 5, 6)]
+    midnight = [F.lit(0)] * 3
+    return F.coalesce(
+        F.try_make_timestamp_ntz(*(part(_ISO_DATE, i) for i in (1, 2, 3)), *clock),
+        F.try_make_timestamp_ntz(*(part(_US_DATE, i) for i in (3, 1, 2)), *midnight))
+
+
+def is_bad_date(c: Column | str) -> Column:
     """True when the cell holds a value that is not a real date in the accepted layouts."""
-    return ~is_missing(c) & parse_timestamp(c, formats).isNull()
+    return ~is_missing(c) & parse_timestamp(c).isNull()
 
 
 def clamp_enum(c: Column | str, allowed: Sequence[str] = SEX_VALUES,
@@ -106,12 +112,18 @@ def ascii_digits(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^0-9]", "")
 
 
+_USER_ID = r"\A([0-9]+)(\.0+)?\z"
+
+
+def is_user_id(c: Column | str) -> Column:
+    """True for a user id typed by hand: spaces aside, ASCII digits with an optional zero
+    fraction ('12.0'), of any length."""
+    return F.coalesce(F.trim(_col(c)).rlike(_USER_ID), F.lit(False))
+
+
 def parse_user_id(c: Column | str) -> Column:
-    """A user id typed by hand: trimmed of spaces, ASCII digits with an optional
-    whole fraction ('12.0' is 12). Anything else gives null."""
-    t = F.trim(_col(c))
-    ok = t.rlike(r"^[0-9]+(\.[0-9]+)?$") & ~t.rlike(r"\.[0-9]*[1-9]")
-    return F.when(ok, F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint"))
+    """The typed user id as a number ('12.0' is 12); null if it is none or larger than any bigint."""
+    return F.regexp_extract(F.trim(_col(c)), _USER_ID, 1).try_cast("bigint")
 
 
 # Characters Unicode treats as white space (what Python's str.strip removes):

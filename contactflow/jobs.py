@@ -9,6 +9,9 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.plans import analytics as an
@@ -20,7 +23,7 @@ from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
 from contactflow.plans import identity as idn
 from contactflow.plans import stored_tables as st
-from contactflow.session import new_work_path, shared_dir
+from contactflow.session import OUTPUT_CONF, new_work_path, shared_dir, written
 from contactflow.sources.tables import TableSet
 
 
@@ -37,20 +40,25 @@ def prepare_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_campaign_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the new contact, enrolment, attribute and country tables and the rejected
+    lines to a new folder; returns the contacts."""
     t = TableSet(spark, folder)
-    return cl.load_contacts(t.carga_campania, t.paises, t.centros, t.empresarios)
+    load = cl.load_campaign(t.carga_campania, t.paises, t.centros, t.empresarios, t.campania_eos, t.campanias_paises)
+    base = spark.conf.get(OUTPUT_CONF, None) or shared_dir(spark)
+    paths = cl.write_campaign_load(load, t.campania_eos, t.detalle_contactos, f"{base.rstrip('/')}/campaign-load-{uuid.uuid4().hex[:12]}")
+    return spark.read.parquet(paths["empresarios"])
 
 
 def load_campaign_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
-    return cl.new_enrolments(t.carga_campania, t.campania_eos).select(
-        "id_campania_eo", "id_empresario", "id_campania")
+    return written(cl.new_enrolments(t.carga_campania, t.campania_eos).select(
+        "id_campania_eo", "id_empresario", "id_campania"), "load-campaign-enrolments")
 
 
 def load_campaign_details(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     enrol = cl.new_enrolments(t.carga_campania, t.campania_eos)
-    return cl.new_details(t.carga_campania, enrol)
+    return written(cl.new_details(t.carga_campania, enrol), "load-campaign-details")
 
 
 def load_campaign_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +67,12 @@ def load_campaign_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_campaign_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.load_rejects(TableSet(spark, folder).carga_campania)
+    return written(cl.load_rejects(TableSet(spark, folder).carga_campania), "load-campaign-rejects")
 
 
 def load_campaign_first_only(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
-    return cl.first_only_load(t.carga_campania, t.campania_eos)
+    return written(cl.first_only_load(t.carga_campania, t.campania_eos), "load-campaign-first-only")
 
 
 def load_campaign_first_only_enrolments(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +98,7 @@ def contact_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_history(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
-    return cl.contact_history(t.carga_campania, t.paises, t.centros, t.empresarios)
+    return written(cl.contact_history(t.carga_campania, t.paises, t.centros, t.empresarios), "contact-history")
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,11 +175,11 @@ def duplicate_enrolments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_duplicate_enrolments(spark: SparkSession, folder: str) -> DataFrame:
-    return st.merge_duplicate_enrolments(TableSet(spark, folder).campania_eos)
+    return written(st.merge_duplicate_enrolments(TableSet(spark, folder).campania_eos), "merge-duplicate-enrolments")
 
 
 def dedupe_detail_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return st.dedupe_detail_rows(TableSet(spark, folder).detalle_contactos)
+    return written(st.dedupe_detail_rows(TableSet(spark, folder).detalle_contactos), "dedupe-detail-rows")
 
 
 def campaign_country_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +200,7 @@ def campaign_contact_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_emails(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
-    return es.sync_emails(t.usuarios, t.correcciones_correo)
+    return written(es.sync_emails(t.usuarios, t.correcciones_correo), "sync-emails")
 
 
 def sync_emails_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +219,7 @@ def shared_user_emails(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- call log
 
 def reset_call_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return cg.reset_call_flags(TableSet(spark, folder).registro_llamadas)
+    return written(cg.reset_call_flags(TableSet(spark, folder).registro_llamadas), "reset-call-flags")
 
 
 def calls_per_agent_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,18 +271,21 @@ def answer_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- signed events
 
-# Spark setting that carries the webhook signing key; when unset, jobs use the
-# published key of the sample tables shipped for testing.
+# Where the webhook signing key comes from: a Spark setting, or else the environment.
 WEBHOOK_KEY_CONF = "contactflow.webhook.key"
-SAMPLE_WEBHOOK_KEY = "clave-webhook-de-pruebas"
+WEBHOOK_KEY_VARIABLE = "CONTACTFLOW_WEBHOOK_KEY"
 
 
 def webhook_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(WEBHOOK_KEY_CONF, SAMPLE_WEBHOOK_KEY).encode("utf-8")
+    key = spark.conf.get(WEBHOOK_KEY_CONF, None) or os.environ.get(WEBHOOK_KEY_VARIABLE)
+    if not key:
+        raise RuntimeError(f"no webhook signing key: set {WEBHOOK_KEY_CONF} or {WEBHOOK_KEY_VARIABLE}")
+    return key.encode("utf-8")
 
 
 def ingest_signed_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.ingest_signed_events(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+    labelled = ev.ingest_signed_events(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
+    return written(labelled, "signed-events", partition_by=("status",))
 
 
 def decode_event_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +302,7 @@ def call_state_from_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_call_events(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
-    return ev.apply_call_events(t.registro_llamadas, t.webhook_eventos, webhook_key(spark))
+    return written(ev.apply_call_events(t.registro_llamadas, t.webhook_eventos, webhook_key(spark)), "apply-call-events")
 
 
 def delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +345,7 @@ def answer_probability_model(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- contact identity
 
 def contact_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return idn.contact_identity_clusters(TableSet(spark, folder).empresarios)
+    return written(idn.contact_identity_clusters(TableSet(spark, folder).empresarios), "contact-identity-clusters")
 
 
 def merge_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,17 +362,28 @@ def similar_contact_names(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- credentials
 
-def provision_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored password and bcrypt hash (cost 12) for every user; the store lives
-    under the shared folder, named after the source folder, so later runs return
-    the same pairs."""
-    import hashlib
+# The folder for stored credentials and their CSV export. It holds plaintext passwords,
+# so it has no default.
+CREDENTIALS_CONF = "contactflow.credentials.dir"
+CREDENTIALS_VARIABLE = "CONTACTFLOW_CREDENTIALS_DIR"
+
+
+def provision_credentials(spark: SparkSession, folder: str, cost: int = 12) -> DataFrame:
+    """A stored password and bcrypt hash for every user, also exported as a headed CSV.
 
+    Both go to the folder named by the caller's setting; later runs with the same
+    folder return the same pairs.
+    """
+    place = spark.conf.get(CREDENTIALS_CONF, None) or os.environ.get(CREDENTIALS_VARIABLE)
+    if not place:
+        raise RuntimeError(f"no place for credentials: set {CREDENTIALS_CONF} or {CREDENTIALS_VARIABLE}")
+    place = place.rstrip("/")
     t = TableSet(spark, folder)
-    store = f"{shared_dir(spark)}/credentials-{hashlib.sha256(t.folder.encode()).hexdigest()[:16]}"
-    creds = cr.provision_credentials(t.usuarios, "id_usuario", store)
-    return creds.join(t.usuarios.select("id_usuario"), "id_usuario", "left_semi").select(
-        "id_usuario", "contrasena", "contrasena_encriptada")
+    creds = (cr.provision_credentials(t.usuarios, "id_usuario", f"{place}/store", cost)
+             .join(t.usuarios.select("id_usuario"), "id_usuario", "left_semi")
+             .select("id_usuario", "contrasena", "contrasena_encriptada"))
+    cr.export_credentials(creds, f"{place}/export-{uuid.uuid4().hex[:12]}")
+    return creds
 
 
 def repointed_enrolments(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ from contactflow.session import materialize
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 100) -> DataFrame:
+                         key: str = "key") -> DataFrame:
     """``node`` and ``label`` (the smallest node of its component) for every node.
 
     ``nodes`` holds one column ``node``; ``memberships`` holds (``node``, ``key``)
@@ -50,7 +50,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     """
     edges = materialize(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
     rep = nodes.select(F.col(node).alias("v")).distinct().withColumn("r", F.col("v"))
-    for _ in range(max_rounds):
+    while True:
         key_min = (edges.groupBy("k").agg(F.min("n").alias("km"), F.count(F.lit(1)).alias("__reps"))
                    .filter(F.col("__reps") > 1).drop("__reps"))
         live = edges.join(key_min, "k").persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,7 +58,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         if parents.filter(F.col("p") < F.col("n")).limit(1).count() == 0:
             live.unpersist()
             break
-        for _ in range(max_rounds):
+        while True:
             up = parents.select(F.col("n").alias("p"), F.col("p").alias("pp"))
             jumped = materialize(parents.join(up, "p", "left").select(
                 "n", F.coalesce(F.col("pp"), F.col("p")).alias("p"),
@@ -74,6 +74,4 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         rep = materialize(
             rep.join(moves.withColumnRenamed("n", "r"), "r", "left")
             .select("v", F.coalesce(F.col("to"), F.col("r")).alias("r")))
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return rep.select(F.col("v").alias(node), F.col("r").alias("label"))

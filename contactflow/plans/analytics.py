@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contactflow.functions.cleaning import is_missing
-from contactflow.operators.dimensions import bounded_broadcast
-from contactflow.operators.sketches import heavy_hitters
 
 
 def call_duration_quantiles(calls: DataFrame, campania_eos: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -29,8 +27,11 @@ def call_duration_quantiles(calls: DataFrame, campania_eos: DataFrame, accuracy:
                                                  for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_contacts_called(calls: DataFrame, campania_eos: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct contacts called per campaign and month (HyperLogLog++).
+def approx_contacts_called(calls: DataFrame, campania_eos: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Approximate distinct contacts called per campaign and month.
+
+    The sketches hold 2 ** ``log2_size`` registers (a standard error of about 0.8%)
+    and are exact for small groups.
 
     Calls are reduced to distinct (enrolment, month) pairs before the join,
     so repeated calls to one enrolment never cross the shuffle twice.
@@ -38,7 +39,22 @@ def approx_contacts_called(calls: DataFrame, campania_eos: DataFrame, rsd: float
     called = (calls.filter(F.col("id_campania_eo").isNotNull())
               .select("id_campania_eo", F.trunc(F.to_date("inicio"), "month").alias("mes")).distinct())
     j = called.join(campania_eos.select("id_campania_eo", "id_campania", "id_empresario"), "id_campania_eo")
-    return j.groupBy("id_campania", "mes").agg(F.approx_count_distinct("id_empresario", rsd).alias("contactos"))
+    return j.groupBy("id_campania", "mes").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_empresario", F.lit(log2_size))).alias("contactos"))
+
+
+def heavy_hitters(df: DataFrame, group: str, value: str, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Values that make up at least ``share`` of their group's non-null rows, with their
+    approximate count ``veces``.
+
+    Each task tracks at most ``tracked`` values of a group; no more than
+    1 / ``share`` values can be reported.
+    """
+    top = F.expr(f"approx_top_k(`{value}`, {int(1 / share) + 1}, {tracked})")
+    return (df.filter(F.col(value).isNotNull()).groupBy(group)
+            .agg(top.alias("__top"), F.count(F.lit(1)).alias("__n"))
+            .select(group, "__n", F.explode("__top").alias("__t"))
+            .filter(F.col("__t.count") >= F.col("__n") * share)
+            .select(group, F.col("__t.item").alias(value), F.col("__t.count").alias("veces")))
 
 
 def attribute_heavy_hitters(detalle_contactos: DataFrame) -> DataFrame:
@@ -72,5 +88,5 @@ def unknown_country_names(lines: DataFrame, paises: DataFrame) -> DataFrame:
     folded_dim = (paises.select(fold_names(F.col("nombre")).alias("__f"), "id_pais")
                   .groupBy("__f").agg(F.min("id_pais").alias("id_sugerido")))
     return (unknown.withColumn("__f", fold_names(F.col("pais")))
-            .join(bounded_broadcast(folded_dim), "__f", "left")
+            .join((folded_dim), "__f", "left")
             .select("pais", "filas", "id_sugerido"))

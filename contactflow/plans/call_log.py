@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactflow.operators.dimensions import bounded_broadcast
 from contactflow.operators.mutations import update_all
 from contactflow.operators.scan import prefix_scan
 
@@ -157,7 +156,7 @@ def answer_rate_by_country(calls: DataFrame, campania_eos: DataFrame, empresario
     j = per_eo.join(eo, "id_campania_eo", "left").join(ct, "id_empresario", "left")
     g = j.groupBy("id_pais").agg(F.sum("n").cast("bigint").alias("llamadas"),
                                  F.sum("a").cast("bigint").alias("contestadas"))
-    names = bounded_broadcast(paises.select("id_pais", "nombre"))
+    names = (paises.select("id_pais", "nombre"))
     return g.join(names, "id_pais", "left").select(
         "id_pais", "nombre", "llamadas", "contestadas",
         (F.col("contestadas") / F.col("llamadas")).cast("double").alias("tasa"))

@@ -30,7 +30,6 @@ from contactflow.functions.cleaning import (
     parse_timestamp, strip_literal, to_nullable_long,
 )
 from contactflow.operators.dedup import dedup_by_key
-from contactflow.operators.dimensions import bounded_broadcast
 from contactflow.operators.lookups import lookup_id, lookup_scoped_id
 from contactflow.operators.mutations import insert_if_absent, insert_with_keys, upsert
 from contactflow.operators.reshape import unpivot_attributes
@@ -61,10 +60,15 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("archivo").agg((~F.bool_or(bad_discount())).alias("aceptado"))
 
 
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """Names of files with a bad discount: a row for each at most, so joins broadcast
+    them and a huge file's lines are never shuffled by its name."""
+    return lines.filter(bad_discount()).select("archivo").distinct()
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The lines of files without a bad discount."""
-    bad_files = lines.filter(bad_discount()).select("archivo").distinct()
-    return lines.join(bad_files, "archivo", "left_anti")
+    return lines.join(F.broadcast(rejected_files(lines)), "archivo", "left_anti")
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
@@ -75,8 +79,8 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 def load_rejects(lines: DataFrame) -> DataFrame:
     """Lines a load does not apply, with the reason: ``bad_discount`` for every line
     of a rejected file, ``no_key`` for keyless lines of other files."""
-    bad_files = lines.filter(bad_discount()).select("archivo").distinct().withColumn("__bad", F.lit(True))
-    tagged = lines.select("archivo", "fila", "id_empresario").join(bad_files, "archivo", "left")
+    bad_files = rejected_files(lines).withColumn("__bad", F.lit(True))
+    tagged = lines.select("archivo", "fila", "id_empresario").join(F.broadcast(bad_files), "archivo", "left")
     reason = (F.when(F.col("__bad"), F.lit("bad_discount"))
               .when(is_blank("id_empresario"), F.lit("no_key")))
     return (tagged.select("archivo", "fila", reason.alias("reason"))
@@ -205,7 +209,7 @@ def campaign_countries(lines: DataFrame, paises: DataFrame, campanias_paises: Da
     """Campaign-country pairs after a load: the stored pairs plus every country
     named exactly by a kept line of an accepted file (all ids of a repeated name)."""
     named = kept_lines(lines).select("pais", "id_campania").distinct()
-    dim = bounded_broadcast(paises.select(F.col("nombre").alias("pais"), "id_pais"))
+    dim = (paises.select(F.col("nombre").alias("pais"), "id_pais"))
     pairs = named.join(dim, "pais", "inner").select("id_pais", "id_campania")
     stored = campanias_paises.select("id_pais", "id_campania").distinct()
     return insert_if_absent(stored, pairs, ["id_pais", "id_campania"])
@@ -365,7 +369,7 @@ def contact_history(lines: DataFrame, paises: DataFrame, centros: DataFrame,
 
 def file_quality_report(lines: DataFrame, paises: DataFrame) -> DataFrame:
     """Per file, counts of the defects a load must handle."""
-    names = bounded_broadcast(paises.select(F.col("nombre").alias("pais")).distinct()
+    names = (paises.select(F.col("nombre").alias("pais")).distinct()
                               .withColumn("__known", F.lit(True)))
     tagged = lines.join(names, "pais", "left")
     per_key = (tagged.filter(~is_missing("id_empresario"))
@@ -391,10 +395,10 @@ def unknown_centre_names(lines: DataFrame, paises: DataFrame, centros: DataFrame
     resolved = lookup_id(lines.filter(~is_blank("centro_alta")).select("pais", "centro_alta"),
                          paises, "pais", "nombre", "id_pais").filter(F.col("id_pais").isNotNull())
     counted = resolved.groupBy("id_pais", "centro_alta").agg(F.count(F.lit(1)).alias("filas"))
-    pairs = bounded_broadcast(centros.select("id_pais", F.col("nombre_centro").alias("centro_alta"))
+    pairs = (centros.select("id_pais", F.col("nombre_centro").alias("centro_alta"))
                               .distinct())
     missing = counted.join(pairs, ["id_pais", "centro_alta"], "left_anti")
-    elsewhere = missing.join(bounded_broadcast(centros.select(
+    elsewhere = missing.join((centros.select(
         F.col("id_pais").alias("__other"), F.col("nombre_centro").alias("centro_alta"))),
         "centro_alta", "left")
     return (elsewhere.groupBy("id_pais", "centro_alta", "filas")

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.functions.cleaning import parse_user_id, strip_space
+from contactflow.functions.cleaning import is_user_id, parse_user_id, strip_space
 from contactflow.operators.dedup import dedup_by_key
 from contactflow.operators.mutations import split_rejects, update_by_key
 
 
 def _split(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = corrections.withColumn("__id", parse_user_id("id_usuario"))
-    rules = [("bad_key", F.col("__id").isNull()),
+    rules = [("bad_key", ~is_user_id("id_usuario")),
              ("null_value", F.col("correo").isNull() | (F.col("correo") == ""))]
     return split_rejects(parsed, rules)
 
@@ -28,6 +28,7 @@ def _split(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """The winning correction per user id: ``id_usuario`` (bigint), ``correo``, ``archivo``, ``fila``."""
     good, _ = _split(corrections)
+    good = good.filter(F.col("__id").isNotNull())  # a valid id beyond bigint belongs to no user
     last = dedup_by_key(good.select(F.col("__id").alias("uid"), "correo", "archivo", "fila"),
                         ["uid"], [F.struct("archivo", "fila")], keep="last")
     return last.withColumnRenamed("uid", "id_usuario")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactflow.functions.cleaning import parse_timestamp
 from contactflow.functions.signing import json_field, key_table, signature_status
 
 FINISHED = "llamada.finalizada"
@@ -42,7 +43,7 @@ def decode_fields(accepted: DataFrame) -> DataFrame:
         json_field(v, "evento", "string").alias("evento"),
         json_field(v, "id_llamada", "integer").alias("id_llamada"),
         json_field(v, "agente", "integer").alias("agente"),
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz").alias("ts"),
+        F.when(F.substring(ts_text, 11, 1) == "T", parse_timestamp(ts_text)).alias("ts"),
         json_field(v, "duracion", "integer").alias("duracion"),
         json_field(v, "nota", "string").alias("nota"))
 
@@ -80,7 +81,7 @@ def apply_call_events(calls: DataFrame, events: DataFrame, key: bytes) -> DataFr
     """The call log with each call's in-call flag set from its latest accepted event:
     false after ``llamada.finalizada``, true after any other event."""
     latest = latest_call_events(events, key).select(
-        "id_llamada", (F.col("evento") != FINISHED).alias("__flag"), F.lit(True).alias("__hit"))
+        "id_llamada", (~F.col("evento").eqNullSafe(FINISHED)).alias("__flag"), F.lit(True).alias("__hit"))
     j = calls.join(latest, "id_llamada", "left")
     return j.select(*[F.when(F.col("__hit"), F.col("__flag")).otherwise(F.col(c)).alias(c)
                       if c == "en_llamada" else F.col(c) for c in calls.columns])

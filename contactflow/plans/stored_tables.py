@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactflow.functions.cleaning import strip_space
-from contactflow.operators.dimensions import bounded_broadcast
 
 ATTRIBUTES = ("nivel", "puntos", "segmento", "canal", "comentario")
 
@@ -79,7 +78,7 @@ def top_centres_per_country(empresarios: DataFrame, centros: DataFrame, top: int
               .groupBy("id_pais", "id_centro_alta").agg(F.count(F.lit(1)).alias("contactos")))
     w = Window.partitionBy("id_pais").orderBy(F.desc("contactos"), F.asc("id_centro_alta"))
     ranked = counts.withColumn("rango", F.row_number().over(w)).filter(F.col("rango") <= top)
-    names = bounded_broadcast(centros.select(F.col("id_centro").alias("id_centro_alta"), "nombre_centro"))
+    names = (centros.select(F.col("id_centro").alias("id_centro_alta"), "nombre_centro"))
     return ranked.join(names, "id_centro_alta", "left").select(
         "id_pais", F.col("rango").cast("int"), "id_centro_alta", "nombre_centro", "contactos")
 
@@ -176,7 +175,7 @@ def campaign_contact_sheet(campania_eos: DataFrame, empresarios: DataFrame,
     attrs = enrolment_attributes_wide(
         detalle_contactos.join(enrol.select("id_campania_eo"), "id_campania_eo", "left_semi")).drop("conflictos")
     contacts = empresarios.select("id_empresario", "nombre", "mail", "telefono", "celular", "id_pais")
-    names = bounded_broadcast(paises.select("id_pais", F.col("nombre").alias("pais")))
+    names = (paises.select("id_pais", F.col("nombre").alias("pais")))
     j = (enrol.join(contacts, "id_empresario", "left").join(names, "id_pais", "left")
          .join(attrs, "id_campania_eo", "left"))
     return j.select("id_campania_eo", "id_empresario", "nombre", "mail", "telefono", "celular", "pais",

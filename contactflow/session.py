@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "contactflow.output.dir"
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -59,6 +60,19 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written as a new table, and read back from there.
+
+    Tables go to the folder in the setting ``contactflow.output.dir``, by default
+    the shared folder, under a name of their own: no earlier table is touched.
+    """
+    spark = df.sparkSession
+    base = spark.conf.get(OUTPUT_CONF, None) or shared_dir(spark)
+    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

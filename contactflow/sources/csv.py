@@ -4,8 +4,8 @@
 
 * the header is read as an ordinary line, so every file's header is checked
   against the expected names, and repeated names fail the read early;
-* a spare trailing column catches lines with more fields than the header,
-  which are rejected instead of being cut silently;
+* lines with more fields than the header, empty ones included, are rejected
+  instead of being cut silently;
 * cells that are missing-value tokens become null; all other text, spaces
   and leading zeros are kept;
 * each line gets its 1-based position in its file (``fila``): the rows of
@@ -23,13 +23,13 @@ import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contactflow.functions.cleaning import MISSING_TOKENS, null_if_in
 
-_SPARE = "__overflow"
+_RAW = "__raw"
 BOM = "\ufeff"
 
 
@@ -61,6 +61,12 @@ def check_header(names: Sequence[str], required: Sequence[str] = ()) -> None:
         raise ValueError(f"header lacks required columns: {missing}")
 
 
+def _fields(raw: Column) -> Column:
+    """Number of fields of a line that Spark found to have too many or too few (else null)."""
+    unquoted = F.regexp_replace(raw, r'"(?:[^"]|"")*"', "")
+    return F.length(F.regexp_replace(unquoted, "[^,]", "")) + 1
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], header: Sequence[str] | None = None,
              null_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False,
              keep: Sequence[str] | None = None, required: Sequence[str] = ()) -> CsvRead:
@@ -77,13 +83,14 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], header: Sequence[s
     header = list(header) if header is not None else header_names(spark, paths)
     check_header(header, list(required) + list(keep or ()))
     cols = [f"c{i}" for i in range(len(header))]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols + [_SPARE]])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols + [_RAW]])
     reader = (spark.read.schema(schema).option("header", False).option("escape", '"')
-              .option("mode", "PERMISSIVE").option("multiLine", multi_line))
+              .option("mode", "PERMISSIVE").option("multiLine", multi_line)
+              .option("columnNameOfCorruptRecord", _RAW).option("columnPruning", False))
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    part_cols = [c for c in raw.columns if c not in cols and c != _SPARE]
+    part_cols = [c for c in raw.columns if c not in cols and c != _RAW]
     tagged = raw.select(
-        *part_cols, *cols, _SPARE,
+        *part_cols, *cols, F.when(F.col(_RAW).isNotNull() | F.col(cols[0]).isNotNull(), _fields(F.col(_RAW))).alias("__fields"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__mid"))
@@ -92,17 +99,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], header: Sequence[s
     w = Window.partitionBy("source_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("source_file", "__block", "__first",
                             F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
-    numbered = tagged.join(offsets, ["source_file", "__block"]).withColumn(
+    numbered = tagged.join(F.broadcast(offsets), ["source_file", "__block"]).withColumn(
         "fila", (F.col("__offset") + F.col("__mid") - F.col("__first")).cast("bigint"))
 
     # Every file's first line must be the expected header.
     first_cell = F.regexp_replace(F.col(cols[0]), "^" + BOM, "")
-    heads = numbered.filter(F.col("fila") == 0)
+    heads = numbered.filter((F.col("__block") == 0) & (F.col("fila") == 0))
     same = F.lit(True)
     for i, (c, name) in enumerate(zip(cols, header)):
         cell = first_cell if i == 0 else F.col(c)
         same = same & cell.eqNullSafe(F.lit(name))
-    same = same & F.col(_SPARE).isNull()
+    same = same & F.col("__fields").isNull()
     bad = heads.filter(~same).select("source_file").limit(5).collect()
     if bad:
         raise ValueError(f"unexpected header in {[r.source_file for r in bad]}")
@@ -110,10 +117,11 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], header: Sequence[s
     body = numbered.filter(F.col("fila") >= 1)
     wanted = list(keep) if keep is not None else list(header)
     index = {name: c for name, c in zip(header, cols)}
-    lines = body.filter(F.col(_SPARE).isNull()).select(
+    over = F.coalesce(F.col("__fields") > len(header), F.lit(False))
+    lines = body.filter(~over).select(
         "source_file", *part_cols, "fila",
         *[null_if_in(F.col(index[n]), null_tokens).alias(n) for n in wanted])
-    rejects = body.filter(F.col(_SPARE).isNotNull()).select(
+    rejects = body.filter(over).select(
         "source_file", *part_cols, "fila", F.lit("too_many_fields").alias("reason"))
     return CsvRead(lines, rejects)
 

@@ -57,8 +57,8 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, keep_for: str =
 
 def _accepted_once(stream: DataFrame, key: bytes, lateness: str) -> DataFrame:
     lab = label_events(stream, key).filter(F.col("status") == "accepted")
-    dec = decode_fields(lab).filter(F.col("ts").isNotNull())
-    return (dec.withColumn("__et", F.col("ts").cast("timestamp")).withWatermark("__et", lateness)
+    # an event that names no time counts at its capture time, which copies share
+    return (decode_fields(lab).withColumn("__et", F.coalesce("ts", F.col("recibido").cast("timestamp_ntz")).cast("timestamp")).withWatermark("__et", lateness)
             .dropDuplicates(["event_id", "__et"]))
 
 
@@ -75,7 +75,7 @@ def start_event_counts(stream: DataFrame, key: bytes, out: str, checkpoint: str,
     The minute windows are keyed on event time, so their state is dropped
     once the watermark (latest event time minus ``lateness``) passes them.
     """
-    acc = _accepted_once(stream, key, lateness).filter(F.col("evento").isNotNull())
+    acc = _accepted_once(stream, key, lateness).filter(F.col("evento").isNotNull() & F.col("ts").isNotNull())
     counts = (acc.groupBy(F.window("__et", "1 minute").alias("w"), "evento")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("minuto"), "evento", "n"))

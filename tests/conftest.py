@@ -6,6 +6,10 @@ import pytest
 from contactflow.session import local_session
 
 
+# The key that the sample requests were signed with.
+os.environ.setdefault("CONTACTFLOW_WEBHOOK_KEY", "clave-webhook-de-pruebas")
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

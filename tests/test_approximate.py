@@ -80,10 +80,10 @@ def test_attribute_heavy_hitters(spark, scale):
 
 def test_frequent_items_with_tiny_summary(spark):
     # Made-up skewed values: one value holds a third of the rows.
-    from contactflow.operators.sketches import heavy_hitters
+    from contactflow.plans.analytics import heavy_hitters
     rows = [("a", "hot")] * 3000 + [("a", f"v{i % 500}") for i in range(6000)] + [("b", "x")] * 10
     df = spark.createDataFrame(rows, "g string, v string").repartition(7)
-    got = {(r.g, r.v): r.veces for r in heavy_hitters(df, "g", "v", share=0.3, k=20).collect()}
+    got = {(r.g, r.v): r.veces for r in heavy_hitters(df, "g", "v", share=0.3, tracked=20).collect()}
     assert set(got) == {("a", "hot"), ("b", "x")}
     assert 3000 - 9000 / 21 <= got[("a", "hot")] <= 3000
 

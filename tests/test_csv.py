@@ -69,3 +69,21 @@ def test_written_csv_reads_back(spark, workdir):
     write_csv(df.coalesce(1), f"{workdir}/w")
     got = read_csv(spark, f"{workdir}/w", ["p", "q", "r"]).lines.orderBy("fila").collect()
     assert [(r.p, r.q, r.r) for r in got] == [(" a ", 'q"uote', None), ("b,c", None, "x")]
+
+
+def test_empty_extra_fields_are_rejected_too(spark, workdir):
+    path = f"{workdir}/extra.csv"
+    with open(path, "w") as f:
+        f.write('a,b\n1,2\n3,4,,LOST\n5,6,\n"7,x","8"\n9\n')
+    res = read_csv(spark, path)
+    assert [(r.a, r.b) for r in res.lines.orderBy("fila").collect()] == [("1", "2"), ("7,x", "8"), ("9", None)]
+    assert sorted(r.fila for r in res.rejects.collect()) == [2, 3]
+
+
+def test_quoted_line_breaks_survive(spark, workdir):
+    path = f"{workdir}/breaks.csv"
+    with open(path, "w") as f:
+        f.write('a,b\n"one\ntwo",2\n3,"x\n,y",z\n')
+    res = read_csv(spark, path, multi_line=True)
+    assert [(r.a, r.b) for r in res.lines.collect()] == [("one\ntwo", "2")]
+    assert res.rejects.count() == 1

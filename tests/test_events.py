@@ -13,7 +13,7 @@ from contactflow.functions.signing import hmac_sha256_hex, is_strict_json, key_t
 from contactflow.plans import events as ev
 from tests import events_reference as ref
 
-KEY = jobs.SAMPLE_WEBHOOK_KEY.encode()
+KEY = os.environ["CONTACTFLOW_WEBHOOK_KEY"].encode()
 
 
 def _table(scale):
@@ -49,7 +49,7 @@ def test_key_stays_out_of_plans(spark, sf001):
     df = jobs.ingest_signed_events(spark, sf001)
     plan = df._jdf.queryExecution().toString()
     pads = [p.hex() for p in __import__("contactflow.functions.signing", fromlist=["x"]).hmac_pads(KEY)]
-    assert jobs.SAMPLE_WEBHOOK_KEY not in plan
+    assert KEY.decode() not in plan
     assert all(p not in plan.lower() for p in pads)
 
 

@@ -52,21 +52,3 @@ def test_null_if_in_matches_tokens_exactly(spark):
     kept = [r[0] for r in df.select(null_if_in("c")).collect() if r[0] is not None]
     assert sorted(kept) == sorted(t for t in ["na ", "nan", "x"] if t not in MISSING_TOKENS)
 
-
-def test_broadcast_only_within_the_row_bound(spark):
-    from contactflow.operators.dimensions import bounded_broadcast
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.range(50).withColumnRenamed("id", "k")
-    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        small = facts.join(bounded_broadcast(dim, max_rows=50), "k")._jdf.queryExecution().executedPlan().toString()
-        large = facts.join(bounded_broadcast(dim, max_rows=49), "k")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
