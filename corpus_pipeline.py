@@ -33,15 +33,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that occurred earlier out of the texts; documents with nothing else left go.
 
-    ``n_chars`` follows the text. A character that a cut has split is dropped.
+    ``n_chars`` follows the text. A character that a cut has split is dropped. What
+    the operator leaves of a text replaces it, so the old texts aren't moved again.
     """
     kept = F.col("kept_bytes").cast("string")
-    left = drop_repeated_passages(docs).filter("n_removed > 0").select(
-        "doc_id", F.coalesce(F.try_validate_utf8(kept), F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", "")).alias("left"))
-    text = F.coalesce("left", "text")
-    return (docs.join(left, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-            .filter(F.col("left").isNull() | (F.trim("text") != "")).select(docs.columns))
+    valid = F.coalesce(F.try_validate_utf8(kept), F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
+    left = drop_repeated_passages(docs).select("doc_id", (F.col("n_removed") > 0).alias("cut"), F.when(F.col("n_removed") > 0, valid).otherwise(kept).alias("left"))
+    return (docs.withColumn("missing", F.col("text").isNull()).drop("text").join(left, "doc_id")
+            .filter(~F.col("cut") | (F.trim("left") != ""))
+            .withColumn("text", F.when(~F.col("missing"), F.col("left")))
+            .withColumn("n_chars", F.when(F.col("cut"), F.length("left").cast("long")).otherwise(F.col("n_chars")))
+            .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
