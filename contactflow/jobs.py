@@ -19,6 +19,7 @@ from contactflow.plans import answer_model as am
 from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
 from contactflow.plans import credentials as cr
+from contactflow.plans import csv_loads as cv
 from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
 from contactflow.plans import identity as idn
@@ -44,9 +45,28 @@ def load_campaign_files(spark: SparkSession, folder: str) -> DataFrame:
     lines to a new folder; returns the contacts."""
     t = TableSet(spark, folder)
     load = cl.load_campaign(t.carga_campania, t.paises, t.centros, t.empresarios, t.campania_eos, t.campanias_paises)
-    base = spark.conf.get(OUTPUT_CONF, None) or shared_dir(spark)
+    return _written_load(t, load)
+
+
+def _written_load(t: TableSet, load: cl.CampaignLoad) -> DataFrame:
+    base = t.spark.conf.get(OUTPUT_CONF, None) or shared_dir(t.spark)
     paths = cl.write_campaign_load(load, t.campania_eos, t.detalle_contactos, f"{base.rstrip('/')}/campaign-load-{uuid.uuid4().hex[:12]}")
-    return spark.read.parquet(paths["empresarios"])
+    return t.spark.read.parquet(paths["empresarios"])
+
+
+def load_campaign_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``load_campaign_files``, from the bytes of CSV files in ``archivos_campania``."""
+    t = TableSet(spark, folder)
+    records = written(cv.campaign_records(t.archivos_campania), "campaign-csv-records")
+    return _written_load(t, cv.load_campaign_records(
+        records, t.paises, t.centros, t.empresarios, t.campania_eos, t.campanias_paises))
+
+
+def load_campaign_csv_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribute rows that loading the CSV files of ``archivos_campania`` appends."""
+    t = TableSet(spark, folder)
+    lines = written(cv.campaign_records(t.archivos_campania), "campaign-csv-records").filter("not sobran")
+    return written(cv.new_details(lines, cl.new_enrolments(lines, t.campania_eos)), "load-campaign-csv-details")
 
 
 def load_campaign_enrolments(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +223,15 @@ def sync_emails(spark: SparkSession, folder: str) -> DataFrame:
     return written(es.sync_emails(t.usuarios, t.correcciones_correo), "sync-emails")
 
 
+def sync_emails_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the users table after the correction files in ``archivos_correo``, and the
+    rejected corrections; returns the users."""
+    t = TableSet(spark, folder)
+    users, rejects = cv.sync_email_records(t.usuarios, written(cv.correction_records(t.archivos_correo), "correction-csv-records"))
+    written(rejects, "sync-emails-csv-rejects")
+    return written(users, "sync-emails-csv")
+
+
 def sync_emails_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return es.sync_email_rejects(TableSet(spark, folder).correcciones_correo)
 
@@ -269,6 +298,13 @@ def answer_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return cg.answer_rate_by_country(t.registro_llamadas, t.campania_eos, t.empresarios, t.paises)
 
 
+def call_history_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the analysis table of all calls, partitioned by month."""
+    t = TableSet(spark, folder)
+    return written(cg.call_history(t.registro_llamadas, t.usuarios, t.campania_eos, t.empresarios, t.paises, t.centros),
+                   "call-history", partition_by=("mes",))
+
+
 # ----------------------------------------------------------------- signed events
 
 # Where the webhook signing key comes from: a Spark setting, or else the environment.
@@ -305,6 +341,11 @@ def apply_call_events(spark: SparkSession, folder: str) -> DataFrame:
     return written(ev.apply_call_events(t.registro_llamadas, t.webhook_eventos, webhook_key(spark)), "apply-call-events")
 
 
+def call_event_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableSet(spark, folder)
+    return ev.call_event_discrepancies(t.registro_llamadas, ev.accepted_events(t.webhook_eventos, webhook_key(spark)))
+
+
 def delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return ev.delivery_lag_quantiles(TableSet(spark, folder).webhook_eventos, webhook_key(spark))
 

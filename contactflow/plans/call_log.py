@@ -160,3 +160,22 @@ def answer_rate_by_country(calls: DataFrame, campania_eos: DataFrame, empresario
     return g.join(names, "id_pais", "left").select(
         "id_pais", "nombre", "llamadas", "contestadas",
         (F.col("contestadas") / F.col("llamadas")).cast("double").alias("tasa"))
+
+
+def call_history(calls: DataFrame, usuarios: DataFrame, campania_eos: DataFrame, empresarios: DataFrame,
+                 paises: DataFrame, centros: DataFrame) -> DataFrame:
+    """Every call with its month, length, agent, campaign, contact, country and centre.
+
+    What a lookup doesn't find is null; no call is lost. Contacts get their country
+    and centre before they meet the calls, which are joined twice only.
+    """
+    contacts = (empresarios.select("id_empresario", "id_pais", F.col("id_centro_alta").alias("id_centro"))
+                .join(paises.select("id_pais", F.col("nombre").alias("pais")), "id_pais", "left")
+                .join(centros.select("id_centro", F.col("nombre_centro").alias("centro")), "id_centro", "left"))
+    enrolled = campania_eos.select("id_campania_eo", "id_campania", "id_empresario").join(
+        contacts, "id_empresario", "left")
+    return (calls.join(usuarios.select("id_usuario", F.col("nombre").alias("agente")), "id_usuario", "left")
+            .join(enrolled, "id_campania_eo", "left")
+            .select("id_llamada", "inicio", F.trunc("inicio", "month").alias("mes"),
+                    whole_seconds("fin", "inicio").alias("segundos"), "resultado", "agente",
+                    "id_campania", "id_empresario", "pais", "centro"))

@@ -112,3 +112,15 @@ LEFT JOIN empresarios c ON c.id_empresario = e.id_empresario
 LEFT JOIN paises p ON p.id_pais = c.id_pais
 GROUP BY c.id_pais, p.nombre
 """
+
+CALL_HISTORY_EXPORT_SQL = f"""
+SELECT c.id_llamada, c.inicio, date_trunc('month', c.inicio)::DATE AS mes,
+       {_SECS.format(end='c.fin', start='c.inicio')} AS segundos, c.resultado, u.nombre AS agente,
+       o.id_campania, o.id_empresario, p.nombre AS pais, z.nombre_centro AS centro
+FROM registro_llamadas c
+LEFT JOIN usuarios u ON u.id_usuario = c.id_usuario
+LEFT JOIN campania_eos o ON o.id_campania_eo = c.id_campania_eo
+LEFT JOIN empresarios e ON e.id_empresario = o.id_empresario
+LEFT JOIN paises p ON p.id_pais = e.id_pais
+LEFT JOIN centros z ON z.id_centro = e.id_centro_alta
+"""

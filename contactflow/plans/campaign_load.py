@@ -194,7 +194,7 @@ def new_details(lines: DataFrame, enrolments: DataFrame,
 
     Each kept line's attributes are linked to every new enrolment of the
     same key from the same file, the line's own included: a key on k lines
-    of a file gives (attributes)·k² rows, as the stored procedure always did.
+    of a file gives (attributes)·k² rows.
     The join is on (file, key), so its work grows with the file, and a hot
     key is split by adaptive skew handling.
     """

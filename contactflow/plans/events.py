@@ -105,3 +105,22 @@ def event_counts_per_minute(events: DataFrame, key: bytes) -> DataFrame:
     acc = accepted_events(events, key).filter(F.col("ts").isNotNull() & F.col("evento").isNotNull())
     return (acc.groupBy(F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minuto"), "evento")
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def call_event_discrepancies(calls: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Calls on which the log and the decoded accepted events disagree, a row per reason.
+
+    ``sin_registro``: the log lacks the call. ``otro_agente``: the last event names
+    another agent. ``sin_cierre``: the last event ends the call, but the log has no
+    end. ``cierre_sin_evento``: the log has an end that no event reports.
+    """
+    order = F.struct("ts", "event_id")
+    events = accepted.filter(F.col("id_llamada").isNotNull()).groupBy("id_llamada").agg(
+        F.max_by(F.struct("event_id", "evento", "agente"), order).alias("last"),
+        F.coalesce(F.bool_or(F.col("evento") == FINISHED), F.lit(False)).alias("closed"))
+    j = events.join(calls.select("id_llamada", "id_usuario", "fin", F.lit(True).alias("logged")), "id_llamada", "left")
+    reasons = F.when(F.col("logged").isNull(), F.array(F.lit("sin_registro"))).otherwise(F.array_compact(F.array(
+        F.when(F.col("last.agente") != F.col("id_usuario"), "otro_agente"),
+        F.when((F.col("last.evento") == FINISHED) & F.col("fin").isNull(), "sin_cierre"),
+        F.when(F.col("fin").isNotNull() & ~F.col("closed"), "cierre_sin_evento"))))
+    return j.select("id_llamada", F.explode(reasons).alias("motivo"), F.col("last.event_id").alias("event_id"))

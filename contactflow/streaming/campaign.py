@@ -115,3 +115,15 @@ def current_contacts(spark: SparkSession, empresarios: DataFrame, out: str) -> D
 def current_enrolments(spark: SparkSession, campania_eos: DataFrame, out: str) -> DataFrame:
     log = _log(spark, out, "enrolments", "id_campania_eo long, id_empresario string, id_campania long")
     return campania_eos.select("id_campania_eo", "id_empresario", "id_campania").unionByName(log.drop("batch"))
+
+
+def current_details(spark: SparkSession, detalle_contactos: DataFrame, out: str) -> DataFrame:
+    """The attribute table after every loaded batch; equal rows are all kept."""
+    log = _log(spark, out, "details", "nombre_detalle string, valor_detalle string, id_campania_eo long")
+    return detalle_contactos.select("nombre_detalle", "valor_detalle", "id_campania_eo").unionByName(log.drop("batch"))
+
+
+def current_countries(spark: SparkSession, campanias_paises: DataFrame, out: str) -> DataFrame:
+    """The campaign-country pairs after every loaded batch, each once."""
+    log = _log(spark, out, "countries", "id_pais long, id_campania long")
+    return campanias_paises.select("id_pais", "id_campania").unionByName(log.drop("batch")).distinct()
