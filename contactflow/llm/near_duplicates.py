@@ -58,35 +58,50 @@ def _sketcher(words: int, k: int):
     return run
 
 
-def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Whole shingle sets of the documents in ``ids``.
+def _marked(rows: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows whose id may be in ``ids``, found where they lie; without ``keep``, the rows surely not in it.
 
-    A bitmap of hashed ids, 32 MB at most, lets each task pass over nearly all other
-    texts where they lie, so that sets are shuffled and not the corpus.
+    A bitmap of hashed ids, 32 MB at most however many there are, goes to every
+    task. A few percent of other rows look like members, more in a corpus that
+    fills the bitmap, so callers settle membership by a join.
     """
     bits = min(1 << 28, 1 << max(20, (16 * ids.count()).bit_length()))
-    place = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
-    parts = (ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    parts = (ids.select(F.bitmap_bucket_number(place + 1).alias("part"), F.bitmap_bit_position(place + 1).alias("bit"))
              .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
     bitmap = np.zeros(bits // 8, np.uint8)
     for part in parts:
         found = np.frombuffer(part["bits"], np.uint8)
         at = (part["part"] - 1) * len(found)
         bitmap[at: at + len(found)] = found
-    held = texts.sparkSession.sparkContext.broadcast(bitmap)
+    held = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            asked = batch.filter(pa.array((held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
-            for lo in range(0, asked.num_rows, 256):
-                part = asked.slice(lo, 256)
+            at = batch.column(batch.num_columns - 1).to_numpy()
+            member = (held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(member == keep))
+
+    return rows.withColumn("place", place).mapInArrow(run, rows.schema)
+
+
+def _without_copies(sketched: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``sketched`` whose id is not in ``copies``; nearly all stay where they lie."""
+    return _marked(sketched, copies, keep=False).unionByName(_marked(sketched, copies).join(copies, "id", "left_anti"))
+
+
+def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Whole shingle sets of the documents in ``ids`` and of a few others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 256):
+                part = batch.slice(lo, 256)
                 sets = list(shingle_sets(part.column(1), words))
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
 
-    return texts.withColumn("at", place - 1).mapInArrow(run, "id long, shingles array<long>").join(ids, "id", "left_semi")
+    return _marked(texts, ids).mapInArrow(run, "id long, shingles array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,30 +132,36 @@ def _hub_pairs(lists: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int, k: int) -> DataFrame:
-    """Pairs whose joined sketches do not rule the similarity out."""
+def _estimated(pairs: DataFrame, sketched: DataFrame, percent: int, k: int) -> DataFrame:
+    """Pairs whose sizes and joined sketches do not rule the similarity out."""
+    sizes = sketched.select("id", "n")
+    alike = staged(pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
+                   .filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b"), "pairs-of-like-size")
+    sketches = _marked(sketched.select("id", "sketch"), _ends(alike))
     joined = F.slice(F.array_sort(F.array_union("ka", "kb")), 1, k)
     share = F.size(F.array_intersect(F.array_intersect("u", "ka"), "kb")) / F.size("u")
     p = percent / 100
-    return (pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("ka"), F.col("n").alias("na")), "a")
-            .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("kb"), F.col("n").alias("nb")), "b")
-            .filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    return (alike.join(sketches.toDF("a", "ka"), "a").join(sketches.toDF("b", "kb"), "b")
             .withColumn("u", joined)
             .filter(share >= p - MARGIN * math.sqrt(p * (1 - p) / k))
             .select("a", "b"))
 
 
-def _across_groups(texts: DataFrame, lists: DataFrame, sketches: DataFrame, groups: DataFrame,
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+
+
+def _across_groups(texts: DataFrame, lists: DataFrame, sketched: DataFrame, groups: DataFrame,
                    words: int, percent: int, k: int) -> DataFrame:
     """Links between different groups that no hub has shown."""
     p = percent / 100
     least = p - MARGIN * math.sqrt(p * (1 - p) / k)
     named = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     spread = named.groupBy("value").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
-    open_ids = (named.join(spread, "value", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("open"))
-                .join(sketches.select("id", F.size("sketch").alias("kept")), "id")
-                .filter(F.col("open") >= least * F.col("kept")).select("id"))
-    sets = staged(_sets(texts, open_ids, words).join(groups, "id", "left")
+    open_ids = staged(named.join(spread, "value", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("open"))
+                      .join(sketched.select("id", "n"), "id")
+                      .filter(F.col("open") >= least * F.least("n", F.lit(k))).select("id"), "open-ids")
+    sets = staged(_sets(texts, open_ids, words).join(open_ids, "id", "left_semi").join(groups, "id", "left")
                   .select("id", F.coalesce("group", "id").alias("group"), "shingles"), "open-sets")
     rows = sets.select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = (rows.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi"),
@@ -183,16 +204,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = staged(texts.mapInArrow(_sketcher(words, k), "id long, n long, digest binary, sketch array<long>"), "sketches")
     classes = staged(sketched.filter("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "set-classes")
-    sketches = sketched.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "sketch")
-    values = sketches.select("id", F.explode("sketch").alias("value"))
+    copies = staged(sketched.select("id", "digest").join(classes, "digest").filter("id > first").select("id"), "copies")
+    values = _without_copies(sketched.select("id", "sketch"), copies).select("id", F.explode("sketch").alias("value"))
     repeated = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     lists = staged(values.join(repeated, "value"), "inverted-lists")
 
-    pairs = staged(_estimated(_hub_pairs(lists), sketches, percent, k), "candidates")
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    links = staged(_verified(pairs, staged(_sets(texts, ends, words), "hub-sets"), percent), "links")
+    pairs = staged(_estimated(_hub_pairs(lists), sketched, percent, k), "candidates")
+    links = staged(_verified(pairs, _sets(texts, _ends(pairs), words), percent), "links")
     groups = staged(_groups(links), "groups")
-    more = staged(_across_groups(texts, lists, sketches, groups, words, percent, k), "more-links")
+    more = staged(_across_groups(texts, lists, sketched, groups, words, percent, k), "more-links")
     if not more.isEmpty():
         groups = _groups(links.unionByName(more))
 
