@@ -58,9 +58,11 @@ def _sketcher(words: int, k: int):
     return run
 
 
-def _marked(rows: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+def _marked(rows: DataFrame, ids: DataFrame, keep: bool = True, then=iter, schema=None) -> DataFrame:
     """Rows whose id may be in ``ids``, found where they lie; without ``keep``, the rows surely not in it.
 
+    ``then`` turns the batches of these rows into ones of ``schema``, in the same Python process.
+
     A bitmap of hashed ids, 32 MB at most however many there are, goes to every
     task. A few percent of other rows look like members, more in a corpus that
     fills the bitmap, so callers settle membership by a join.
@@ -76,13 +78,13 @@ def _marked(rows: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
         bitmap[at: at + len(found)] = found
     held = rows.sparkSession.sparkContext.broadcast(bitmap)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column(batch.num_columns - 1).to_numpy()
             member = (held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(member == keep))
 
-    return rows.withColumn("place", place).mapInArrow(run, rows.schema)
+    return rows.withColumn("place", place).mapInArrow(lambda batches: then(found_in(batches)), schema or rows.schema)
 
 
 def _without_copies(sketched: DataFrame, copies: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
 
-    return _marked(texts, ids).mapInArrow(run, "id long, shingles array<long>")
+    return _marked(texts, ids, then=run, schema="id long, shingles array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
