@@ -1,17 +1,16 @@
 """Finds benchmark items in a corpus, word for word, edited or paraphrased.
 
-1. Every run of three words of an item is a seed. All documents are read once to
-   count the seeds, and each item keeps the rarer two thirds of its own: phrases
-   that any text holds find nothing, while an item that has leaked into a third
-   of the corpus still keeps seeds, as only its own count against each other.
-2. Where a document holds such a seed, the passage that would line up with the
-   item is cut out, with some room for insertions.
+1. Every run of three words of an item is a seed. Common phrases count too, as an
+   edited copy may keep no others.
+2. Where a document holds a seed, the passage that would line up with the item is
+   cut out, with some room for insertions. Most passages around a common phrase hold
+   too few of the item's words to reach ``least`` and go no further.
 3. Smith-Waterman alignment of the words scores the passage: two for a match,
    minus one for a replaced, missing or added word. An item counts as leaked when
    the score is at least ``least`` of what a full copy has.
 
 Items are read in blocks of at most ``block_bytes`` of text, so what is sent to the
-executors is bounded however long the benchmark is; each block reads the corpus anew.
+executors is bounded however long the benchmark is; each block reads the corpus once.
 """
 
 from __future__ import annotations
@@ -40,23 +39,10 @@ class Items:
         self.ids = np.array(ids, np.int64)
         cuts = np.searchsorted(found.doc, np.arange(len(ids) + 1))
         self.words = [found.hash[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        seeds = _seeds(found)
-        self._hash, self._item, self._at = seeds[0], found.doc[seeds[1]], seeds[1] - cuts[found.doc[seeds[1]]]
-        self.seeds = np.unique(self._hash)
-
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Leaves each item the rarer two thirds of its seeds, ties included."""
-        count = counts[np.searchsorted(self.seeds, self._hash)]
-        order = np.lexsort((count, self._item))
-        item = self._item[order]
-        first = np.searchsorted(item, np.arange(len(self.ids)))
-        size = np.bincount(item, minlength=len(self.ids))
-        there = np.flatnonzero(size)
-        bound = np.full(len(self.ids), -1, np.int64)
-        bound[there] = count[order][first[there] + (size[there] * 2 + 2) // 3 - 1]
-        kept = count <= bound[self._item]
-        order = np.argsort(self._hash[kept], kind="stable")
-        self._hash, self._item, self._at = (x[kept][order] for x in (self._hash, self._item, self._at))
+        hashes, at = _seeds(found)
+        order = np.argsort(hashes, kind="stable")
+        at = at[order]
+        self._hash, self._item, self._at = hashes[order], found.doc[at], at - cuts[found.doc[at]]
         self.seeds = np.unique(self._hash)
 
     def places(self, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,20 +84,6 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             yield part.column(0).to_numpy(), offsets, words(data, offsets)
 
 
-def _counter(items):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = items.value.seeds
-        counts = np.zeros(len(seeds), np.int64)
-        for _, _, found in _batches(batches):
-            hashes, _ = _seeds(found)
-            at = np.searchsorted(seeds, hashes)
-            at = at[seeds[np.minimum(at, len(seeds) - 1)] == hashes]
-            counts += np.bincount(at, minlength=len(seeds))
-        there = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[there])], ["seed", "count"])
-    return run
-
-
 def _passages(item: np.ndarray, at: np.ndarray, own: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Document, item, first and last word of each stretch that seeds line up with an item."""
     begin = own - at
@@ -141,6 +113,8 @@ def _searcher(items, least: float):
             for doc, i, lo, hi in _passages(item, item_at, own, found.doc[own], sizes):
                 lo, hi = max(lo, int(bounds[doc])), min(hi, int(bounds[doc + 1]))
                 passage = found.hash[lo:hi]
+                if np.isin(known.words[i], passage).sum() / sizes[i] < least:
+                    continue
                 score, end = align(known.words[i], passage)
                 share = score / (MATCH * sizes[i])
                 if share >= least and share > best.get((doc, i), (0.0,))[0]:
@@ -177,10 +151,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         known = Items([r["item"] for r in rows], [r["text"] for r in rows])
         if not len(known.seeds):
             continue
-        counts = np.zeros(len(known.seeds), np.int64)
-        found = (texts.mapInArrow(_counter(spark.sparkContext.broadcast(known)), "seed long, count long")
-                 .groupBy("seed").agg(F.sum("count").alias("count")).toPandas())
-        counts[found["seed"].to_numpy(np.int64)] = found["count"]
-        known.keep_rare(counts)
         results.append(texts.mapInArrow(_searcher(spark.sparkContext.broadcast(known), least), schema))
     return reduce(DataFrame.unionByName, results).withColumnsRenamed({"doc": id_col, "item": item_col})

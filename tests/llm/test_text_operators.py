@@ -138,6 +138,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_benchmark_items(_docs(spark, texts), benchmark.limit(0)).isEmpty()
 
 
+def test_items_with_a_quarter_of_their_words_replaced_are_found(spark):
+    rnd = random.Random(4)
+    items = [[f"w{rnd.randrange(3000)}" for _ in range(40)] for _ in range(12)]
+    evenly = [[f"new{k}" if k % 4 == 3 else w for k, w in enumerate(x)] for x in items]
+    at_random = []
+    for i, x in enumerate(items):
+        gone = set(rnd.sample(range(40), 8 + i % 3))
+        at_random.append([f"new{k}" if k in gone else w for k, w in enumerate(x)])
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    for copies in (evenly, at_random, evenly + items * 2):  # full copies elsewhere hide no edited one
+        got = find_benchmark_items(_docs(spark, ["before it " + " ".join(x) + " after it" for x in copies]), benchmark).collect()
+        assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i % 12) for i in range(len(copies))]
+
+
 def test_quality_counts_equal_brute_force(spark):
     spelt = str.maketrans("0123456789", "abcdefghij")  # words of letters, as the rules expect
     texts = [*((t and t.translate(spelt)) for t in _families()), "a\na\n\na\n a\n", "\n\nx\nx", "# $ <b>" * 40, " ".join(f"w{i} #" for i in range(80)).translate(spelt)]
