@@ -3,7 +3,7 @@
 1. Every run of three words of an item is a seed. Common phrases count too, as an
    edited copy may keep no others.
 2. Where a document holds a seed, the passage that would line up with the item is
-   cut out, with some room for insertions. Most passages around a common phrase hold
+   cut out, with room for as many added words as ``least`` allows. Most passages around a common phrase hold
    too few of the item's words to reach ``least`` and go no further.
 3. Smith-Waterman alignment of the words scores the passage: two for a match,
    minus one for a replaced, missing or added word. An item counts as leaked when
@@ -60,20 +60,23 @@ def _seeds(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return runs[own], own
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """The best local alignment's score and where it ends in the passage."""
+def align(item: np.ndarray, passage: np.ndarray, from_start: bool = False) -> tuple[int, int, int]:
+    """The best local alignment's score and how far it reaches in the item and the passage.
+
+    ``from_start``: only alignments that begin with the first word of both.
+    """
     steps = np.arange(len(passage) + 1)
-    row = np.zeros(len(passage) + 1, np.int64)
-    best, end = 0, 0
-    for word in item:
-        new = np.maximum(row + OTHER, 0)
+    row = OTHER * steps if from_start else np.zeros(len(passage) + 1, np.int64)
+    best, item_end, end = 0, 0, 0
+    for n, word in enumerate(item, 1):
+        new = row + OTHER if from_start else np.maximum(row + OTHER, 0)
         new[1:] = np.maximum(new[1:], row[:-1] + np.where(passage == word, MATCH, OTHER))
         new = np.maximum.accumulate(new - OTHER * steps) + OTHER * steps  # words added in the passage
         at = int(new.argmax())
         if new[at] > best:
-            best, end = int(new[at]), at
+            best, item_end, end = int(new[at]), n, at
         row = new
-    return best, end
+    return best, item_end, end
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
@@ -84,12 +87,17 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             yield part.column(0).to_numpy(), offsets, words(data, offsets)
 
 
-def _passages(item: np.ndarray, at: np.ndarray, own: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Document, item, first and last word of each stretch that seeds line up with an item."""
+def _passages(item: np.ndarray, at: np.ndarray, own: np.ndarray, doc: np.ndarray, sizes: np.ndarray,
+              least: float) -> Iterator[tuple[int, int, int, int]]:
+    """Document, item, first and last word of each stretch that seeds line up with an item.
+
+    An alignment that scores ``least`` has at most ``room`` added words, so around
+    any of its seeds it lies within the item's length and that room.
+    """
     begin = own - at
     order = np.lexsort((begin, item, doc))
     doc, item, begin = doc[order], item[order], begin[order]
-    room = sizes[item] // 4 + 3
+    room = np.ceil(sizes[item] * (1 - least) * MATCH / -OTHER).astype(np.int64)
     new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > room[1:])))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(doc)) - 1
@@ -110,15 +118,15 @@ def _searcher(items, least: float):
             item, item_at, own = known.places(hashes[hit], at[hit])
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             bounds = np.searchsorted(found.doc, np.arange(len(ids) + 1))
-            for doc, i, lo, hi in _passages(item, item_at, own, found.doc[own], sizes):
+            for doc, i, lo, hi in _passages(item, item_at, own, found.doc[own], sizes, least):
                 lo, hi = max(lo, int(bounds[doc])), min(hi, int(bounds[doc + 1]))
                 passage = found.hash[lo:hi]
                 if np.isin(known.words[i], passage).sum() / sizes[i] < least:
                     continue
-                score, end = align(known.words[i], passage)
+                score, item_end, end = align(known.words[i], passage)
                 share = score / (MATCH * sizes[i])
                 if share >= least and share > best.get((doc, i), (0.0,))[0]:
-                    _, length = align(known.words[i][::-1], passage[:end][::-1])
+                    _, _, length = align(known.words[i][:item_end][::-1], passage[:end][::-1], from_start=True)
                     start = lo + end - length
                     best[doc, i] = (share, int(found.start[start] - offsets[doc]), int(found.end[lo + end - 1] - offsets[doc]))
             if best:

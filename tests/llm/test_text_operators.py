@@ -152,6 +152,17 @@ def test_items_with_a_quarter_of_their_words_replaced_are_found(spark):
         assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i % 12) for i in range(len(copies))]
 
 
+def test_items_with_words_added_in_their_middle_are_found_whole(spark):
+    item = [f"w{i}" for i in range(40)]
+    added = [f"new{i}" for i in range(40)]
+    texts = [" ".join(["before", *item[:20], *added[:n], *item[20:], "after"]) for n in (10, 20, 25, 32, 33)]
+    texts.append(" ".join(item[5:31] + item[:26]))  # two parts, each with a score of 0.65
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.score, texts[r.doc_id].encode()[r.start_byte:r.end_byte].decode().split())
+           for r in find_benchmark_items(_docs(spark, texts), benchmark).collect()}
+    assert got == {**{i: ((80 - n) / 80, item[:20] + added[:n] + item[20:]) for i, n in enumerate((10, 20, 25, 32))}, 5: (0.65, item[:26])}
+
+
 def test_quality_counts_equal_brute_force(spark):
     spelt = str.maketrans("0123456789", "abcdefghij")  # words of letters, as the rules expect
     texts = [*((t and t.translate(spelt)) for t in _families()), "a\na\n\na\n a\n", "\n\nx\nx", "# $ <b>" * 40, " ".join(f"w{i} #" for i in range(80)).translate(spelt)]
