@@ -25,6 +25,8 @@ _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)",
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound html link meta noframes noscript script style template title".split())
 UNSEEN = frozenset("head script style template title noscript iframe object audio video canvas datalist noembed noframes svg math".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCK = APART | frozenset("address article aside body center details dialog dd div dt fieldset figcaption footer form header hgroup hr html legend li main menu nav section summary caption option".split())
@@ -78,9 +80,14 @@ def parse_html(html: str) -> Node:
                 return False
         return False
 
+    def add_text(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            close({"head"}, set())
+        stack[-1].children.append(text)
+
     while (found := _TOKEN.search(html, at)) is not None:
         if found.start() > at:
-            stack[-1].children.append(unescape(html[at: found.start()]))
+            add_text(unescape(html[at: found.start()]))
         at = max(found.end(), found.start() + 1)
         ending, tag, attributes = found.groups()
         if not tag:
@@ -92,6 +99,8 @@ def parse_html(html: str) -> Node:
             else:
                 close({tag}, {"table"} - {tag} if tag in _TABLE else _SCOPE - {tag})
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close({"head"}, set())
         if tag in ENDS:
             ended, within = ENDS[tag]
             while close(ended, within):
@@ -111,7 +120,7 @@ def parse_html(html: str) -> Node:
             stack.append(node)
             opened[tag] += 1
     if at < len(html):
-        stack[-1].children.append(unescape(html[at:]))
+        add_text(unescape(html[at:]))
     return root
 
 

@@ -199,6 +199,12 @@ def test_page_layout(spark):
     assert [r.text for r in page_texts(pages).orderBy("page_id").collect()] == ["", "", "<", "deep"]
 
 
+@pytest.mark.parametrize("start", ["<p>", "", "&nbsp;", "<div><p>", "<img src=x>", "<body>", "</head>", "<noscript><img src=x></noscript>\n<p>"])
+def test_content_ends_a_head_without_end_tag(start):
+    head = "<html><head>\n<meta charset=utf-8><title>t</title> <template><p>no</p></template><style>p{}</style>\n<!-- no -->"
+    assert visible_text(f"{head}{start}Hello <b>you</b>").strip() == "Hello you"
+
+
 def test_salvage_after_damage():
     records = [write_record({"WARC-Type": "response", "N": str(i), "WARC-Block-Digest": sha1_label(b"x%d" % i * 500)}, b"x%d" % i * 500) for i in range(5)]
     plain = [zlib.decompress(r, 31) for r in records]
