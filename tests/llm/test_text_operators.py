@@ -205,6 +205,12 @@ def test_content_ends_a_head_without_end_tag(start):
     assert visible_text(f"{head}{start}Hello <b>you</b>").strip() == "Hello you"
 
 
+@pytest.mark.parametrize("tag", ["<a title=don't>", '<p class="x"">', "<p 'x>", '<p a="x>"b=\'>\'>', '<p a = ">" "hidden">', '<p a=="x>', "<p a=''>", "<p/a='>'/>", '<p a=b"c>'])
+def test_quotes_open_a_value_only_after_an_equals_sign(tag):
+    assert visible_text(f"{tag}text</a> it's <b>\"more\"</b>") == 'text it\'s "more"'
+    assert visible_text(f"<i {tag[2:-1].strip()} hidden>no</i>yes") == "yes"
+
+
 def test_salvage_after_damage():
     records = [write_record({"WARC-Type": "response", "N": str(i), "WARC-Block-Digest": sha1_label(b"x%d" % i * 500)}, b"x%d" % i * 500) for i in range(5)]
     plain = [zlib.decompress(r, 31) for r in records]
