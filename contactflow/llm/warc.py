@@ -27,7 +27,9 @@ from contactflow.session import new_work_path
 VERSION = b"WARC/1.1"
 _MEMBER = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 _END = b"\r\n\r\n"
+_HEADER_END = re.compile(_END)
 _PREFIX = 1 << 16
 
 
@@ -59,17 +61,17 @@ def _headers(lines: bytes) -> dict[str, str]:
 
 def _read_plain(data: bytes | memoryview, at: int) -> tuple[int, dict[str, str], bytes]:
     """Where the record at ``at`` ends, its headers and block; ValueError if a check fails."""
-    head = bytes(data[at: at + _PREFIX])
-    cut = head.find(_END)
-    if cut < 0 or not re.match(rb"WARC/\d\.\d+\r\n", head):
+    version = _VERSION_LINE.match(data, at)
+    cut = version and _HEADER_END.search(data, version.end() - 2)
+    if not cut:
         raise ValueError("no version line or header")
-    lines = head[head.index(b"\r\n") + 2: cut].split(b"\r\n")
+    lines = bytes(data[version.end(): cut.start()]).split(b"\r\n")
     if not all(b":" in line or line[:1].isspace() for line in lines) or sum(x.lower().startswith(b"warc-type:") for x in lines) != 1:
         raise ValueError("broken header")
     headers = _headers(b"\r\n".join(lines))
     if not headers.get("content-length", "").isdecimal():
         raise ValueError("no content length")
-    start = at + cut + 4
+    start = cut.end()
     end = start + int(headers["content-length"])
     if bytes(data[end: end + 4]) != _END:
         raise ValueError("record does not end where its length says")

@@ -234,6 +234,14 @@ def test_archives_round_trip(spark, workdir):
     assert archive_pages(pages.limit(0), f"{workdir}/none").isEmpty()
 
 
+def test_pages_with_very_long_urls_stay_in_the_archive(spark, workdir):
+    urls = ["http://a.net/" + "x" * n for n in (65_000, 100_000, 3_000_000)]
+    pages = spark.createDataFrame([(i, u, "text") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    assert sorted(r.page_id for r in archive_pages(pages, f"{workdir}/archives").collect()) == [0, 1, 2]
+    plain = zlib.decompress(write_record({"WARC-Type": "response", "WARC-Target-URI": urls[1]}, b"text"), 31)
+    assert [(r.headers.get("warc-target-uri"), r.block) for r in salvage(b"junk" + plain)] == [(None, b""), (urls[1], b"text")]
+
+
 def test_replies_follow_what_they_quote(spark):
     texts = {1: "Who has the key?", 2: "Ann wrote:\n> Who has  the KEY?\n\nI do.", 3: "> Ann wrote:\n>> Who has the key?\n> I do.\nGood.",
              4: "> Who has the key?\nNot me.", 5: None, 6: "> never written\nHello", 7: "Who has the key?"}
