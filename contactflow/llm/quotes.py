@@ -91,17 +91,14 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     quotes = parsed.select("id", "place", F.explode("quoted").alias("q")).select("id", "place", "q.passage", "q.words")
     parents = (quotes.join(sources, ["place", "passage"]).filter("source < id").groupBy("id", "source").agg(F.sum("words").alias("words"))
                .groupBy("id").agg(F.max_by("source", F.struct("words", "source")).alias("parent")))
-    # each round doubles how far a message sees: to its ancestor 2, 4, 8, ... replies up
+    # each round doubles how far a message sees: to its ancestor 2, 4, 8, ... replies up; those that see a first message rest
     seen = staged(parsed.select("id").join(parents, "id", "left").select(
-        "id", "parent", F.coalesce("parent", "id").alias("first"), F.col("parent").isNotNull().cast("int").alias("depth")), "replies")
-    while True:
+        "id", "parent", F.coalesce("parent", "id").alias("first"), F.col("parent").isNotNull().cast("int").alias("depth"),
+        F.col("parent").isNotNull().alias("climbs")), "replies")
+    while not seen.filter("climbs").isEmpty():
         up = seen.select(F.col("id").alias("first"), F.col("first").alias("further"), F.col("depth").alias("more"))
-        climbing = seen.filter("depth > 0").join(up, "first")
-        seen_next = staged(climbing.select("id", "parent", F.col("further").alias("first"), (F.col("depth") + F.col("more")).alias("depth"),
-                                           (F.col("more") > 0).alias("moved")).unionByName(
-            seen.filter("depth = 0").select("id", "parent", "first", "depth", F.lit(False).alias("moved"))), "replies")
-        seen = seen_next.drop("moved")
-        if seen_next.filter("moved").isEmpty():
-            break
+        seen = staged(seen.filter("climbs").join(up, "first").select(
+            "id", "parent", F.col("further").alias("first"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("climbs"))
+            .unionByName(seen.filter("not climbs")), "replies")
     return (parsed.select("id", "text").join(seen, "id")
             .select(F.col("id").alias(id_col), F.col("first").alias("conversation_id"), "depth", F.col("parent").alias("parent_id"), "text"))

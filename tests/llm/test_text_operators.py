@@ -251,6 +251,12 @@ def test_replies_follow_what_they_quote(spark):
                    5: (5, 0, None, ""), 6: (6, 0, None, "Hello"), 7: (7, 0, None, "Who has the key?")}
 
 
+def test_long_threads_lead_to_their_first_message(spark):
+    texts = [(i, f"> line {i - 1}\nline {i}" if i % 20 else f"line {i}") for i in range(60)]  # made up for the test
+    got = link_quotes(spark.createDataFrame(texts, "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.conversation_id, r.depth) for r in got) == [(i, i - i % 20, i % 20) for i in range(60)]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, drop_repeated_passages, judge_quality, lambda d: encode_documents(d, ranks_file())])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(_docs(spark, ["x"]).limit(0)).isEmpty()
