@@ -14,6 +14,7 @@ from contactflow.llm.html_text import page_texts
 from contactflow.llm.language import identify_languages, learn_languages
 from contactflow.llm.near_duplicates import near_duplicates
 from contactflow.llm.quality import judge_quality
+from contactflow.llm.ranked_search import search
 from contactflow.llm.repeated_passages import drop_repeated_passages
 from contactflow.llm.tokenize import encode_documents, ranks_file
 from contactflow.llm.url_filter import Rule, filter_urls, labelled_urls
@@ -78,3 +79,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occurred earlier."""
     return drop_repeated_passages(_table(spark, folder, "documents")).drop("kept_bytes")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to see what a corpus holds near it."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
