@@ -16,6 +16,7 @@ from contactflow.llm.near_duplicates import near_duplicates
 from contactflow.llm.quality import judge_quality
 from contactflow.llm.ranked_search import search
 from contactflow.llm.repeated_passages import drop_repeated_passages
+from contactflow.llm.similarity_join import similarity_join
 from contactflow.llm.tokenize import encode_documents, ranks_file
 from contactflow.llm.url_filter import Rule, filter_urls, labelled_urls
 from contactflow.llm.warc import archive_pages
@@ -84,3 +85,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that share most with each benchmark item, to see what a corpus holds near it."""
     return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined with all that share at least 80% of their five-word shingles."""
+    return similarity_join(_table(spark, folder, "documents"))
