@@ -203,7 +203,7 @@ def repair_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         F.array_sort(F.collect_list(F.struct("first", "rows", "roles"))).alias("runs"),
         *[F.sum(c).alias(c) for c in ("blank", "duplicate", "truncated")]), "conversation-runs")
     kind = placed.schema["conversation"].dataType.simpleString()
-    edited = staged(whole.select("conversation", "runs").mapInArrow(
+    edited = staged(whole.select("conversation", "runs").repartition(shuffle_partitions(spark)).mapInArrow(
         _repair, f"conversation {kind}, first long, edits array<string>, cost long, audit string, illegal long"), "conversation-edits")
 
     gaps = placed.groupBy("conversation").agg(F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"))
