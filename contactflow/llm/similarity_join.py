@@ -35,7 +35,7 @@ from contactflow.llm.text import shingle_sets
 from contactflow.operators.components import connected_components
 
 #: One of so many tokens counts as ``extra``.
-SHARE = 20
+SHARE = 10
 
 
 def _starts(words: int, percent: int):
@@ -87,8 +87,13 @@ def _grouped(links: DataFrame) -> DataFrame:
     return connected_components(ends.select("node").distinct(), ends).toDF("id", "group")
 
 
+def _holders(tokens: DataFrame) -> DataFrame:
+    """The rows whose token occurs in other rows too, with its count."""
+    return tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"), "token")
+
+
 def _first_pairs(holders: DataFrame, percent: int) -> DataFrame:
-    """Each holder of a token with that holder who shares most, if both share enough of their first tokens."""
+    """Each holder of a token with that holder who shares most, if these share enough of their tokens."""
     spread = holders.groupBy("id").agg(F.sum(F.log("times")).alias("spread"))
     leaders = (holders.join(spread, "id").groupBy("token").agg(F.max(F.struct("spread", -F.col("id"))).alias("top"))
                .select("token", (-F.col("top.col2")).alias("leader")))
@@ -97,36 +102,52 @@ def _first_pairs(holders: DataFrame, percent: int) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
-def _across(texts: DataFrame, holders: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between members of different groups."""
-    def in_groups(rows: DataFrame) -> DataFrame:
-        return rows.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
 
-    def of_several(rows: DataFrame) -> DataFrame:
-        """Tokens that more than one group holds."""
-        return (rows.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count(F.lit(1)).alias("times"))
-                .filter("lo < hi").select("token", "times"))
+def _of_several(rows: DataFrame) -> DataFrame:
+    """Tokens that more than one group holds."""
+    return (rows.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count(F.lit(1)).alias("times"))
+            .filter("lo < hi").select("token", "times"))
 
-    starts = in_groups(holders.drop("times"))
-    waiting = staged(starts.join(of_several(starts), "token", "left_semi").groupBy("id", "n").agg(F.count(F.lit(1)).alias("shared"))
+
+def _undecided(texts: DataFrame, holders: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Whole sets of documents whose first tokens leave room for a link to another group."""
+    starts = _in_groups(holders.drop("times"), groups)
+    waiting = staged(starts.join(_of_several(starts), "token", "left_semi").groupBy("id", "n").agg(F.count(F.lit(1)).alias("shared"))
                      .filter(F.col("shared") >= F.ceil(_need("n", percent) / SHARE)).select("id"), "undecided")
-    sets = staged(in_groups(_whole_sets(texts, waiting, words)).withColumn("n", F.size("tokens")), "undecided-sets")
-    cells = sets.select("id", "group", "n", F.explode("tokens").alias("token"))
-    shared = staged(cells.join(of_several(cells), "token"), "shared-tokens")
-    matrix = shared.select("token", "group").distinct()
-
-    # what all other groups hold of a document bounds what a single one holds
-    rarest = F.expr(f"slice(own, 1, cast(size(own) - ceil({percent} * n / 100) + 1 as int))")
-    rare = staged(shared.groupBy("id", "group", "n").agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("own"))
-                  .filter(F.size("own") >= _need("n", percent)).select("id", "group", "n", F.explode(rarest).alias("at"))
-                  .select("id", "group", "n", "at.token"), "rare-tokens")
-    other = matrix.withColumnRenamed("group", "other")
-    near = rare.join(other, "token").filter(F.col("group") != F.col("other")).select("id", "other").distinct()
-    opened = staged(shared.select("id", "n", "token").join(near, "id").join(other, ["token", "other"]).groupBy("id", "n", "other")
-                    .agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") >= _need("n", percent)).select("id", "other"), "opened-groups")
-    members = shared.select("token", F.col("id").alias("member"), F.col("group").alias("other"), F.col("n").alias("m"))
-    pairs = (rare.select("id", "n", "token").join(opened, "id").join(members, ["token", "other"])
-             .filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    return staged(_whole_sets(texts, waiting, words).withColumn("n", F.size("tokens").cast("long")), "undecided-sets")
+
+
+def _across(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different groups."""
+    cells = _in_groups(sets.select("id", "n", F.explode("tokens").alias("token")), groups)
+    # what all other groups hold of a document bounds what one of them holds, and so the size of a partner
+    least = f"cast(ceil({percent} * n / 100) as int)"
+    open_docs = staged(cells.join(_of_several(cells), "token").groupBy("id", "group", "n")
+                       .agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("own"))
+                       .withColumn("largest", F.floor(F.size("own") * (100 + percent) / percent) - F.col("n"))
+                       .filter((F.size("own") >= F.expr(least)) & (100 * F.col("largest") >= percent * F.col("n"))), "open-documents")
+    shared = open_docs.select("id", "group", "n", "largest", F.explode("own.token").alias("token"))
+    # two sets share no more than what follows the first token they have in common
+    rare = (open_docs.select("id", "group", "n", "largest", F.size("own").alias("held"), F.posexplode(F.expr(f"slice(own.token, 1, size(own) - {least} + 1)")).alias("before", "token"))
+            .withColumn("rest", F.col("held") - F.col("before")).drop("held", "before"))
+    matrix = staged(shared.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("n").alias("smallest"), F.max("largest").alias("reach")), "token-groups")
+    near = staged(rare.join(matrix, "token").filter(
+        f"`group` <> other and smallest <= largest and n <= reach and {100 + percent} * rest >= {percent} * (n + smallest)").select("id", "other").distinct(), "near-groups")
+    # a group of one is as quickly compared as bounded
+    many = groups.select(F.col("group").alias("other")).distinct()
+    opened = staged(near.join(many, "other", "left_anti").select("id", "other").union(
+        shared.select("id", "n", "token").join(near.join(many, "other", "left_semi"), "id").join(matrix, ["token", "other"]).groupBy("id", "n", "other")
+                    .agg(F.count(F.lit(1)).alias("held"), F.min("smallest").alias("smallest"))
+                    .filter(((100 + percent) * F.col("held") >= percent * (F.col("n") + F.col("smallest"))) & (F.col("held") >= F.expr(least)))
+                    .select("id", "other")), "opened-groups")
+    members = shared.select("token", F.col("id").alias("member"), F.col("group").alias("other"), F.col("n").alias("m"), F.col("largest").alias("reach"))
+    pairs = (rare.select("id", "n", "largest", "rest", "token").join(opened, "id").join(members, ["token", "other"])
+             .filter((100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("m") <= F.col("largest")) & (F.col("n") <= F.col("reach"))
+                     & ((100 + percent) * F.col("rest") >= percent * (F.col("n") + F.col("m"))))
              .select(F.least("id", "member").alias("a"), F.greatest("id", "member").alias("b")).distinct())
     return _linked(pairs, sets, percent)
 
@@ -142,15 +163,13 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     all_docs = staged(texts.mapInArrow(_starts(words, percent), "id long, n long, digest binary, start array<long>"), "first-tokens")
     classes = staged(all_docs.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id")), "equal-sets")
-    tokens = all_docs.join(classes.select("id"), "id", "left_semi").select("id", "n", F.explode("start").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    holders = staged(tokens.join(repeated, "token"), "token-holders")
+    holders = staged(_holders(all_docs.join(classes.select("id"), "id", "left_semi").select("id", "n", F.explode("start").alias("token"))), "token-holders")
 
     pairs = staged(_first_pairs(holders, percent), "first-pairs")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    links = staged(_linked(pairs, staged(_whole_sets(texts, ends, words), "whole-sets"), percent), "first-links")
+    links = staged(_linked(pairs, _whole_sets(texts, ends, words), percent), "first-links")
     groups = staged(_grouped(links), "similar-groups")
-    more = staged(_across(texts, holders, groups, words, percent), "links-across")
+    more = staged(_across(_undecided(texts, holders, groups, words, percent), groups, percent), "links-across")
     if not more.isEmpty():
         groups = _grouped(links.union(more))
 
