@@ -91,8 +91,12 @@ def load_campaign_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_campaign_first_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrols each contact once per file. Writes the new enrolments and their attribute
+    rows, both from the same numbered lines; returns the attribute rows."""
     t = TableSet(spark, folder)
-    return written(cl.first_only_load(t.carga_campania, t.campania_eos), "load-campaign-first-only")
+    numbered = cl.first_only_enrolments(t.carga_campania, t.campania_eos)
+    written(numbered.select("id_campania_eo", "id_empresario", "id_campania"), "load-campaign-first-only-enrolments")
+    return written(cl.first_only_details(numbered), "load-campaign-first-only")
 
 
 def load_campaign_first_only_enrolments(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +223,10 @@ def campaign_contact_sample(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- email sync
 
 def sync_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the users table after all corrections, and the rejected corrections with
+    their reason; returns the users."""
     t = TableSet(spark, folder)
+    written(es.sync_email_rejects(t.correcciones_correo), "sync-emails-rejects")
     return written(es.sync_emails(t.usuarios, t.correcciones_correo), "sync-emails")
 
 

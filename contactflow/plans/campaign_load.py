@@ -226,10 +226,8 @@ def first_only_enrolments(lines: DataFrame, campania_eos: DataFrame,
     return insert_with_keys(campania_eos, first, "id_campania_eo", LINE_ORDER)
 
 
-def first_only_load(lines: DataFrame, campania_eos: DataFrame,
-                    attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Attribute rows of the new enrolments when each key is enrolled once per file."""
-    numbered = first_only_enrolments(lines, campania_eos, attributes)
+def first_only_details(numbered: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The attribute rows of ``first_only_enrolments``."""
     return unpivot_attributes(numbered, ["id_campania_eo", "id_campania", "id_empresario"], attributes)
 
 

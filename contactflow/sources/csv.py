@@ -63,7 +63,7 @@ def check_header(names: Sequence[str], required: Sequence[str] = ()) -> None:
 
 def _fields(raw: Column) -> Column:
     """Number of fields of a line that Spark found to have too many or too few (else null)."""
-    unquoted = F.regexp_replace(raw, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(raw, r'"[^"]*+"', "")
     return F.length(F.regexp_replace(unquoted, "[^,]", "")) + 1
 
 

@@ -6,14 +6,11 @@ folder and writes to a sink that tolerates a replayed micro-batch, so a stop
 and restart at any point neither loses nor repeats output:
 
 * labelling is stateless and goes to a file sink partitioned by status;
-* deduplication keeps state only for one hour of capture time;
-* counts per minute of event time are an aggregation that accepts
-  deliveries up to ``lateness`` after the event; each micro-batch writes
-  its updated rows under its own batch folder (overwritten if the batch is
-  replayed), and readers keep the newest row per key;
-* the latest state of every call keeps no per-call state: each micro-batch
-  writes partial results per call to its own batch folder, and the reader
-  combines them (latest event, summed counts).
+* copies of a request are dropped within an hour of capture time. The watermark follows
+  the capture time, which senders don't set, so an event with a wrong date in its body
+  can't push out later ones, and deliveries count however late they are;
+* counts per minute and the latest state of every call keep no other state: each
+  micro-batch writes partial totals, and readers merge them (``streaming.partials``).
 """
 
 from __future__ import annotations
@@ -23,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactflow.plans.events import decode_fields, label_events
-from contactflow.session import path_exists
+from contactflow.streaming.partials import PartialTotals
 
-DEFAULT_LATENESS = "7 hours"
-CALL_STATE_SCHEMA = "id_llamada bigint, evento string, agente bigint, ts timestamp_ntz, n_eventos bigint"
+KEEP_FOR = "1 hour"
+CALL_STATE_SCHEMA = "id_llamada bigint, ultimo struct<ts: timestamp_ntz, event_id: bigint, evento: string, agente: bigint>, n_eventos bigint"
 EVENT_COUNTS_SCHEMA = "minuto timestamp_ntz, evento string, n bigint"
 
 
@@ -43,7 +40,7 @@ def start_labelling(stream: DataFrame, key: bytes, sink: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, keep_for: str = "1 hour",
+def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, keep_for: str = KEEP_FOR,
                  available_now: bool = True) -> StreamingQuery:
     """Keeps the first capture of every event id; state older than ``keep_for`` of
     capture time is dropped, since copies arrive seconds apart."""
@@ -55,86 +52,47 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, keep_for: str =
     return _trigger(writer, available_now).start()
 
 
-def _accepted_once(stream: DataFrame, key: bytes, lateness: str) -> DataFrame:
-    lab = label_events(stream, key).filter(F.col("status") == "accepted")
-    # an event that names no time counts at its capture time, which copies share
-    return (decode_fields(lab).withColumn("__et", F.coalesce("ts", F.col("recibido").cast("timestamp_ntz")).cast("timestamp")).withWatermark("__et", lateness)
-            .dropDuplicates(["event_id", "__et"]))
+def _accepted_once(stream: DataFrame, key: bytes, keep_for: str) -> DataFrame:
+    accepted = label_events(stream, key).filter(F.col("status") == "accepted")
+    return decode_fields(accepted.withColumn("__rt", F.col("recibido").cast("timestamp"))
+                         .withWatermark("__rt", keep_for).dropDuplicatesWithinWatermark(["event_id"]))
 
 
-def _versioned_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
+def event_counts(path: str) -> PartialTotals:
+    """Counts of events per minute of event time and type, kept under ``path``."""
+    return PartialTotals(path, EVENT_COUNTS_SCHEMA, lambda rows: rows.groupBy("minuto", "evento").agg(F.sum("n").alias("n")))
 
 
 def start_event_counts(stream: DataFrame, key: bytes, out: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Accepted events per minute of event time and type, each event id once.
-
-    The minute windows are keyed on event time, so their state is dropped
-    once the watermark (latest event time minus ``lateness``) passes them.
-    """
-    acc = _accepted_once(stream, key, lateness).filter(F.col("evento").isNotNull() & F.col("ts").isNotNull())
-    counts = (acc.groupBy(F.window("__et", "1 minute").alias("w"), "evento")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("minuto"), "evento", "n"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(out))
-              .option("checkpointLocation", checkpoint))
+                       keep_for: str = KEEP_FOR, available_now: bool = True) -> StreamingQuery:
+    """Accepted events per minute of event time and type, each event id once."""
+    minutes = (_accepted_once(stream, key, keep_for).filter(F.col("evento").isNotNull() & F.col("ts").isNotNull())
+               .select(F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minuto"), "evento", F.lit(1).cast("long").alias("n")))
+    writer = minutes.writeStream.outputMode("append").foreachBatch(event_counts(out).write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def _call_partials(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct("ts", "event_id")
-        partial = batch.groupBy("id_llamada").agg(
-            F.max_by(F.struct("ts", "event_id", "evento", "agente"), order).alias("ultimo"),
-            F.count(F.lit(1)).alias("n_eventos"))
-        partial.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return write
+def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The counts per minute and type written so far by ``start_event_counts``."""
+    return event_counts(out).read(spark)
+
+
+def call_states(path: str) -> PartialTotals:
+    """The latest event and the number of events of every call, kept under ``path``."""
+    return PartialTotals(path, CALL_STATE_SCHEMA, lambda rows: rows.groupBy("id_llamada").agg(
+        F.max_by("ultimo", F.struct("ultimo.ts", "ultimo.event_id")).alias("ultimo"), F.sum("n_eventos").alias("n_eventos")))
 
 
 def start_call_state(stream: DataFrame, key: bytes, out: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Latest accepted event (by ts, then event id) and event count of every call.
-
-    The only state is the deduplication of copies, dropped once the watermark
-    passes an event. Every micro-batch writes, per call it touches, its latest
-    event and its count of new events to its own batch folder, and
-    ``read_call_state`` combines the folders, so no state is kept per call and
-    a call that receives events days apart is still counted whole.
-    """
-    acc = (_accepted_once(stream, key, lateness).filter(F.col("id_llamada").isNotNull())
-           .select("id_llamada", "ts", "event_id", "evento", "agente"))
-    writer = (acc.writeStream.outputMode("append").foreachBatch(_call_partials(out))
-              .option("checkpointLocation", checkpoint))
+                     keep_for: str = KEEP_FOR, available_now: bool = True) -> StreamingQuery:
+    """Latest accepted event (by ts, then event id) and event count of every call,
+    also of calls that receive events days apart."""
+    events = (_accepted_once(stream, key, keep_for).filter(F.col("id_llamada").isNotNull())
+              .select("id_llamada", F.struct("ts", "event_id", "evento", "agente").alias("ultimo"), F.lit(1).cast("long").alias("n_eventos")))
+    writer = events.writeStream.outputMode("append").foreachBatch(call_states(out).write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def read_call_state(spark: SparkSession, out: str) -> DataFrame:
-    """The state of every call written so far by ``start_call_state`` (no rows
-    before its first micro-batch)."""
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], CALL_STATE_SCHEMA)
-    parts = spark.read.parquet(out)
-    merged = parts.groupBy("id_llamada").agg(
-        F.max_by("ultimo", F.struct("ultimo.ts", "ultimo.event_id")).alias("u"),
-        F.sum("n_eventos").alias("n_eventos"))
-    return merged.select("id_llamada", F.col("u.evento").alias("evento"), F.col("u.agente").alias("agente"),
-                         F.col("u.ts").alias("ts"), "n_eventos")
-
-
-def read_latest(spark: SparkSession, out: str, keys: list[str], empty_schema: str | None = None) -> DataFrame:
-    """The newest row per key across the batch folders of a versioned sink; an
-    empty table of ``empty_schema`` when no micro-batch has written yet."""
-    if empty_schema is not None and not path_exists(spark, out):
-        return spark.createDataFrame([], empty_schema)
-    rows = spark.read.parquet(out)
-    cols = [c for c in rows.columns if c != "batch"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("r"))
-    return newest.select(*keys, *[F.col("r")[c].alias(c) for c in cols if c not in keys]).select(*cols)
-
-
-def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The counts per minute and type written so far by ``start_event_counts``."""
-    return read_latest(spark, out, ["minuto", "evento"], EVENT_COUNTS_SCHEMA)
+    """The state of every call written so far by ``start_call_state``."""
+    return call_states(out).read(spark).select("id_llamada", "ultimo.evento", "ultimo.agente", "ultimo.ts", "n_eventos")

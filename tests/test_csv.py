@@ -87,3 +87,12 @@ def test_quoted_line_breaks_survive(spark, workdir):
     res = read_csv(spark, path, multi_line=True)
     assert [(r.a, r.b) for r in res.lines.collect()] == [("one\ntwo", "2")]
     assert res.rejects.count() == 1
+
+
+def test_long_quoted_fields_in_lines_of_any_length(spark, workdir):
+    long = "x, " * 300_000
+    _write(f"{workdir}/long.csv", f'a,b,c\n"{long}"\n1,"{long}""{long}",3\n1,2,3,"{long}"\n4,5,6\n')
+    read = read_csv(spark, f"{workdir}/long.csv", ["a", "b", "c"])
+    got = {r.fila: (r.a, r.b, r.c) for r in read.lines.collect()}
+    assert got == {1: (long, None, None), 2: ("1", f'{long}"{long}', "3"), 4: ("4", "5", "6")}
+    assert [(r.fila, r.reason) for r in read.rejects.collect()] == [(3, "too_many_fields")]
