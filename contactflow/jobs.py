@@ -9,6 +9,7 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.plans import analytics as an
 from contactflow.plans import answer_model as am
+from contactflow.plans import call_forecast as cf
+from contactflow.plans import call_lists as cls
 from contactflow.plans import call_log as cg
 from contactflow.plans import campaign_load as cl
 from contactflow.plans import credentials as cr
@@ -312,6 +315,20 @@ def call_history_export(spark: SparkSession, folder: str) -> DataFrame:
                    "call-history", partition_by=("mes",))
 
 
+def agent_call_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the agents' lists of contacts that still have to be called."""
+    t = TableSet(spark, folder)
+    return written(cls.agent_call_lists(t.campania_eos, t.empresarios, t.registro_llamadas, t.usuarios), "agent-call-lists")
+
+
+def call_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Learns the calls per hour before December 2024, saves the model, and compares its
+    forecast for four weeks with the calls that came."""
+    calls, start = TableSet(spark, folder).registro_llamadas, dt.datetime(2024, 12, 1)
+    model = written(cf.train(calls, start), "call-volume-model")
+    return cf.compared(cf.forecast(model, start), calls)
+
+
 # ----------------------------------------------------------------- signed events
 
 # Where the webhook signing key comes from: a Spark setting, or else the environment.
