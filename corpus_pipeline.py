@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, folder)``: the documents that the stage before
 kept, and the folder of the other tables. All but the last return documents with
 the columns they came with. ``run`` writes every stage's result to the shared
 folder before the next one starts, so a stopped run loses one stage at most.
+
+Documents need a unique ``doc_id``, ``text`` and, for the language stage, ``lang``; other
+columns come through unchanged, whatever their names. A null text has no letters, so the
+language stage drops it; later stages given one keep it. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from contactflow.llm.repeated_passages import drop_repeated_passages
 from contactflow.llm.storage import staged
 from contactflow.llm.tokenize import encode_documents, ranks_file
 
+# Columns that a stage adds for itself.
+_LEFT, _MISSING = "__left_of_text", "__text_missing"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters and those far from every language of the labelled ones."""
@@ -33,17 +40,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that occurred earlier out of the texts; documents with nothing else left go.
 
-    ``n_chars`` follows the text. A character that a cut has split is dropped. What
+    ``n_chars``, if there is one, follows the text. A character that a cut has split is dropped. What
     the operator leaves of a text replaces it, so the old texts aren't moved again.
     """
     kept = F.col("kept_bytes").cast("string")
     valid = F.coalesce(F.try_validate_utf8(kept), F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
-    left = drop_repeated_passages(docs).select("doc_id", (F.col("n_removed") > 0).alias("cut"), F.when(F.col("n_removed") > 0, valid).otherwise(kept).alias("left"))
-    return (docs.withColumn("missing", F.col("text").isNull()).drop("text").join(left, "doc_id")
-            .filter(~F.col("cut") | (F.trim("left") != ""))
-            .withColumn("text", F.when(~F.col("missing"), F.col("left")))
-            .withColumn("n_chars", F.when(F.col("cut"), F.length("left").cast("long")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    cut = F.col("n_removed") > 0
+    left = drop_repeated_passages(docs).select("doc_id", F.struct(cut.alias("cut"), F.when(cut, valid).otherwise(kept).alias("text")).alias(_LEFT))
+    # names of other columns can't clash with the struct's fields
+    joined = (docs.withColumn(_MISSING, F.col("text").isNull()).drop("text").join(left, "doc_id")
+              .filter(~F.col(_LEFT)["cut"] | (F.trim(F.col(_LEFT)["text"]) != ""))
+              .withColumn("text", F.when(~F.col(_MISSING), F.col(_LEFT)["text"])))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.when(F.col(_LEFT)["cut"], F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return joined.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
