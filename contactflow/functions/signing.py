@@ -11,7 +11,9 @@ expression as scalar subqueries, which Spark evaluates once per query.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +50,41 @@ def signature_status(body: Column, signature: Column, keys: DataFrame) -> Column
     The signature must equal the lower-case hex digest exactly (case matters).
     The body is checked as JSON only once the signature has passed.
     """
-    ipad = keys.select("ipad").scalar()
-    opad = keys.select("opad").scalar()
+    return _status(body, signature, keys.select("ipad").scalar(), keys.select("opad").scalar())
+
+
+def _status(body: Column, signature: Column, ipad: Column, opad: Column) -> Column:
     return (F.when(signature.isNull() | (signature == ""), F.lit("missing_signature"))
-            .when(signature != hmac_sha256_hex(body, ipad, opad), F.lit("bad_signature"))
+            .when(~signature.eqNullSafe(hmac_sha256_hex(body, ipad, opad)), F.lit("bad_signature"))
             .when(~is_strict_json(body), F.lit("bad_json"))
             .otherwise(F.lit("accepted")))
 
 
+def key_history(spark: SparkSession, keys: Sequence[tuple[dt.datetime, bytes]]) -> DataFrame:
+    """Signing keys with the moment from which each was valid, until the next one (``hasta``)."""
+    keys = sorted(keys)
+    ends = [start.isoformat(" ") for start, _ in keys[1:]] + [None]
+    rows = [(start.isoformat(" "), end, *map(bytearray, hmac_pads(key))) for (start, key), end in zip(keys, ends)]
+    return (spark.createDataFrame(rows, "desde string, hasta string, ipad binary, opad binary")
+            .withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("desde", "hasta")}))
+
+
+def with_valid_key(df: DataFrame, moment: Column, history: DataFrame, out_col: str) -> DataFrame:
+    """Adds the key (``desde``, ``ipad``, ``opad``) that was valid at ``moment``; null before the first one.
+
+    The history holds a few keys for each year, as its caller listed them, so every task gets all of them.
+    """
+    keys = history.select(F.struct("desde", "ipad", "opad").alias(out_col), F.col("hasta").alias("__hasta"))
+    at = df.withColumn("__at", moment)
+    valid = (F.col("__at") >= F.col(out_col)["desde"]) & (F.col("__hasta").isNull() | (F.col("__at") < F.col("__hasta")))
+    return at.join(F.broadcast(keys), valid, "left").drop("__at", "__hasta")
+
+
+def signature_status_by_key(body: Column, signature: Column, key: Column) -> Column:
+    """As ``signature_status``, with the key of ``with_valid_key``; no key verifies nothing."""
+    return _status(body, signature, key["ipad"], key["opad"])
+
+
 def is_strict_json(body: Column) -> Column:
     """True when the bytes are valid UTF-8 holding exactly one JSON value (RFC 8259),
     followed only by white space, with no object that repeats a name.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions.cleaning import parse_timestamp
-from contactflow.functions.signing import json_field, key_table, signature_status
+from contactflow.functions.signing import json_field, key_table, signature_status, signature_status_by_key, with_valid_key
 
 FINISHED = "llamada.finalizada"
 
@@ -34,6 +34,14 @@ def write_labelled_events(labelled: DataFrame, path: str) -> None:
     labelled.write.mode("errorifexists").partitionBy("status").parquet(path)
 
 
+def verify_with_key_history(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Every request's status under the key that was valid when it was captured, and that
+    key's first day. Later keys never change the status of old requests."""
+    return (with_valid_key(events, F.col("recibido").cast("timestamp_ntz"), history, "__key")
+            .select("event_id", "recibido", signature_status_by_key(F.col("body"), F.col("signature"), F.col("__key")).alias("status"),
+                    F.col("__key.desde").cast("date").alias("clave_desde")))
+
+
 def decode_fields(accepted: DataFrame) -> DataFrame:
     """Typed payload fields of accepted requests (body parsed as JSON)."""
     v = F.try_parse_json(F.col("body").cast("string"))
