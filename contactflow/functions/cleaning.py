@@ -102,11 +102,6 @@ def clamp_enum(c: Column | str, allowed: Sequence[str] = SEX_VALUES,
     return F.when(c.isin(*allowed), c).otherwise(F.lit(default))
 
 
-def fold_text(c: Column | str) -> Column:
-    """Trimmed and lower-cased text, for case-insensitive grouping."""
-    return F.lower(F.trim(_col(c)))
-
-
 def ascii_digits(c: Column | str) -> Column:
     """Only the ASCII digits 0-9 of the text, in order."""
     return F.regexp_replace(_col(c), r"[^0-9]", "")

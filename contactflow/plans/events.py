@@ -29,11 +29,6 @@ def ingest_signed_events(events: DataFrame, key: bytes) -> DataFrame:
     return label_events(events, key).select("event_id", "recibido", "status")
 
 
-def write_labelled_events(labelled: DataFrame, path: str) -> None:
-    """Writes labelled requests partitioned by status."""
-    labelled.write.mode("errorifexists").partitionBy("status").parquet(path)
-
-
 def verify_with_key_history(events: DataFrame, history: DataFrame) -> DataFrame:
     """Every request's status under the key that was valid when it was captured, and that
     key's first day. Later keys never change the status of old requests."""
