@@ -10,11 +10,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from contactflow.llm.decontaminate import find_benchmark_items
+from contactflow.llm.decontaminate import align, find_benchmark_items
 from contactflow.llm.html_text import page_texts, visible_text
 from contactflow.llm.language import identify_languages, learn_languages
 from contactflow.llm.near_duplicates import near_duplicates
@@ -163,6 +164,27 @@ def test_items_with_words_added_in_their_middle_are_found_whole(spark):
     assert got == {**{i: ((80 - n) / 80, item[:20] + added[:n] + item[20:]) for i, n in enumerate((10, 20, 25, 32))}, 5: (0.65, item[:26])}
 
 
+def test_leaks_equal_alignment_of_all_items_and_documents(spark):
+    rnd = random.Random(12)
+    common, rare = [f"c{i}" for i in range(25)], [f"r{i}" for i in range(400)]
+    items = [[rnd.choice(rnd.choice((common, rare))) for _ in range(rnd.randrange(11, 45))] for _ in range(25)]
+    texts = [[w for k, w in enumerate(items[0]) for w in ([w, "new"] if k % 2 else [w])], items[1] * 2, []]
+    for _ in range(150):
+        copy = _edited(rnd, rnd.choice(items), rnd.choice((0.1, 0.2, 0.25, 0.3, 0.4)))
+        for _ in range(rnd.randrange(12)):
+            copy.insert(rnd.randrange(len(copy) + 1), rnd.choice(common))
+        texts.append([rnd.choice(common) for _ in range(rnd.randrange(60))] + copy + [rnd.choice(common) for _ in range(rnd.randrange(60))])
+
+    def hashed(text):
+        return np.array([zlib.crc32(w.encode()) for w in text], np.int64)
+
+    expected = {(d, i): align(hashed(item), hashed(text))[0] / (2 * len(item)) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in find_benchmark_items(_docs(spark, [" ".join(x) for x in texts]), benchmark).collect()}
+    assert got == {k: v for k, v in expected.items() if v >= 0.6}
+    assert (0, 0) in got and 60 < len(got) < 150
+
+
 def test_quality_counts_equal_brute_force(spark):
     spelt = str.maketrans("0123456789", "abcdefghij")  # words of letters, as the rules expect
     texts = [*((t and t.translate(spelt)) for t in _families()), "a\na\n\na\n a\n", "\n\nx\nx", "# $ <b>" * 40, " ".join(f"w{i} #" for i in range(80)).translate(spelt)]
