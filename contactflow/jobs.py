@@ -25,6 +25,7 @@ from contactflow.plans import credentials as cr
 from contactflow.plans import csv_loads as cv
 from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
+from contactflow.plans import history_upkeep as hu
 from contactflow.plans import identity as idn
 from contactflow.plans import stored_tables as st
 from contactflow.session import OUTPUT_CONF, new_work_path, shared_dir, written
@@ -128,6 +129,13 @@ def contact_history(spark: SparkSession, folder: str) -> DataFrame:
     return written(cl.contact_history(t.carga_campania, t.paises, t.centros, t.empresarios), "contact-history")
 
 
+def contact_history_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign file changes in the contacts' history, which is written file by file."""
+    t, root = TableSet(spark, folder), new_work_path(spark, "contact-history")
+    hu.start_history(spark, root, t.empresarios)
+    return hu.record_files(spark, root, t.carga_campania, t.paises, t.centros)[hu.REPORT].drop("subido_en")
+
+
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     return cl.file_quality_report(t.carga_campania, t.paises)

@@ -240,6 +240,34 @@ SELECT id_empresario, archivo, valido_desde,
 FROM kept_versions
 """
 
+CONTACT_HISTORY_UPKEEP_SQL = f"""
+WITH {_KEPT},
+firsts AS (
+  SELECT * FROM kept
+  QUALIFY row_number() OVER (PARTITION BY archivo, id_empresario ORDER BY fila) = 1),
+{_clean('firsts', 'l.archivo, l.subido_en,')},
+records AS (
+  SELECT id_empresario, NULL::VARCHAR AS archivo, NULL::TIMESTAMP AS subido_en, 0 AS seq,
+         row(nombre, mail, telefono, celular, id_pais, descuento, fecha_alta::TIMESTAMP, sexo, id_centro_alta) AS v
+  FROM empresarios
+  UNION ALL
+  SELECT id_empresario, archivo, subido_en::TIMESTAMP, 1,
+         row(nombre, mail, telefono, celular, id_pais, descuento, fecha_alta, sexo, id_centro_alta)
+  FROM resolved),
+compared AS (
+  SELECT archivo, seq, row_number() OVER w AS n, v IS NOT DISTINCT FROM lag(v) OVER w AS same
+  FROM records WINDOW w AS (PARTITION BY id_empresario ORDER BY seq, subido_en, archivo)),
+counts AS (
+  SELECT archivo, count(*) AS claves, count(*) FILTER (WHERE n = 1) AS nuevas,
+         count(*) FILTER (WHERE n > 1 AND NOT same) AS cambiadas, count(*) FILTER (WHERE n > 1 AND same) AS iguales
+  FROM compared WHERE seq = 1 GROUP BY archivo),
+files AS (SELECT archivo, min(subido_en) AS subido_en FROM carga_campania GROUP BY archivo)
+SELECT archivo, coalesce(claves, 0) AS claves, coalesce(nuevas, 0) AS nuevas, coalesce(cambiadas, 0) AS cambiadas,
+       coalesce(iguales, 0) AS iguales,
+       ((SELECT count(*) FROM empresarios) + sum(coalesce(nuevas, 0)) OVER (ORDER BY subido_en, archivo))::BIGINT AS vigentes
+FROM files LEFT JOIN counts USING (archivo)
+"""
+
 FILE_QUALITY_REPORT_SQL = f"""
 WITH rep AS (
   SELECT archivo, sum(k - 1) AS clave_repetida FROM (

@@ -22,6 +22,7 @@ CASES = [
     ("campaign_file_reconciliation", q.CAMPAIGN_FILE_RECONCILIATION_SQL),
     ("contact_changes", q.CONTACT_CHANGES_SQL),
     ("contact_history", q.CONTACT_HISTORY_SQL),
+    ("contact_history_upkeep", q.CONTACT_HISTORY_UPKEEP_SQL),
     ("file_quality_report", q.FILE_QUALITY_REPORT_SQL),
     ("unknown_centre_names", q.UNKNOWN_CENTRE_NAMES_SQL),
     ("repeated_keys_in_files", q.REPEATED_KEYS_IN_FILES_SQL),
