@@ -132,8 +132,9 @@ def contact_history(spark: SparkSession, folder: str) -> DataFrame:
 def contact_history_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """What each campaign file changes in the contacts' history, which is written file by file."""
     t, root = TableSet(spark, folder), new_work_path(spark, "contact-history")
-    hu.start_history(spark, root, t.empresarios)
-    return hu.record_files(spark, root, t.carga_campania, t.paises, t.centros)[hu.REPORT].drop("subido_en")
+    buckets = max(8, t.empresarios.count() // 1_000_000)  # about a million contacts in each
+    hu.start_history(spark, root, t.empresarios, buckets)
+    return hu.record_files(spark, root, t.carga_campania, t.paises, t.centros, buckets)[hu.REPORT].drop("subido_en")
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
