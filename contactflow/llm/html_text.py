@@ -4,13 +4,15 @@ A small tree builder supplies the tags that HTML lets authors leave out, and the
 renderer walks the tree without recursion, however deep it is. Hidden elements
 give nothing. Paragraphs and headings stand apart, list items get their bullet or
 number, preformatted text keeps its spaces, and a table's cells are padded so that
-its columns line up.
+its columns line up, also where cells span several columns or rows. The text is never
+more than a small multiple of the page: a table that would need far more padding than it
+holds text has its cells one below the other.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,14 +25,16 @@ _NAME = r"[^\s/>][^\s/>=]*+"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>"'][^\s>]*+)"""
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_NAME}(?:\s*+=\s*+{_VALUE}?+)?+)*+)>?", re.S)
 _ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+({_VALUE}?+))?+")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: What may stand in a head; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound html link meta noframes noscript script style template title".split())
-UNSEEN = frozenset("head script style template title noscript iframe object audio video canvas datalist noembed noframes svg math".split())
+UNSEEN = frozenset("head script style template title noscript iframe object audio video canvas datalist noembed noframes "
+                   "annotation annotation-xml defs desc metadata".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCK = APART | frozenset("address article aside body center details dialog dd div dt fieldset figcaption footer form header hgroup hr html legend li main menu nav section summary caption option".split())
 #: A start tag ends these open elements, up to the nearest of the containers.
@@ -42,6 +46,11 @@ ENDS = {
 }
 _SCOPE = frozenset("table td th caption button".split())
 _TABLE = frozenset("table thead tbody tfoot tr".split())
+_CELL = frozenset("td th caption".split())
+#: Longer lines run over the columns to their right instead of moving them.
+WIDEST = 80
+#: Tables within more tables than this are written cell by cell.
+DEEPEST = 12
 
 
 class Node:
@@ -57,31 +66,40 @@ class Node:
         return None
 
     def hidden(self) -> bool:
+        """Whether neither the element nor anything in it is shown."""
         if self.tag in UNSEEN:
             return True
-        if "hid" not in (low := self.attributes.lower()) and "none" not in low and "collapse" not in low:
+        if "hidden" not in (low := self.attributes.lower()) and "none" not in low:
             return False
-        return self.get("hidden") is not None or bool(_HIDING.search(self.get("style") or ""))
+        return self.get("hidden") is not None or bool(_NOT_DISPLAYED.search(self.get("style") or ""))
+
+    def visible(self, inherited: bool) -> bool:
+        """Whether the element's own text is shown; elements within may differ."""
+        found = _VISIBILITY.search(self.get("style") or "") if "visibility" in self.attributes.lower() else None
+        return found[1].lower() == "visible" if found else inherited
+
+    def span(self, name: str, most: int) -> int:
+        value = (self.get(name) or "1").strip() if name in self.attributes.lower() else "1"
+        return min(int(value[:9]), most) if value.isascii() and value.isdigit() else 1
 
 
 def parse_html(html: str) -> Node:
     """The page's tree; children are nodes and strings."""
     root = Node("html")
     stack, at = [root], 0
-    opened: Counter[str] = Counter()
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # where each tag's open elements are in the stack
+
+    def innermost(tags: frozenset[str] | set[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
 
     def close(tags: set[str], within: frozenset[str] | set[str]) -> bool:
         """Ends the innermost open element of ``tags``, unless one of ``within`` holds it back."""
-        if not any(opened[tag] for tag in tags):
+        depth = innermost(tags)
+        if not depth or depth < innermost(within):
             return False
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                opened.subtract(x.tag for x in stack[depth:])
-                del stack[depth:]
-                return True
-            if stack[depth].tag in within:
-                return False
-        return False
+        while len(stack) > depth:
+            depths[stack.pop().tag].pop()
+        return True
 
     def add_text(text: str) -> None:
         if stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
@@ -97,7 +115,7 @@ def parse_html(html: str) -> Node:
             continue
         tag = tag.lower()
         if ending:
-            if tag in ("br", "p") and not opened[tag]:
+            if tag in ("br", "p") and not depths[tag]:
                 stack[-1].children.append(Node(tag))
             else:
                 close({tag}, {"table"} - {tag} if tag in _TABLE else _SCOPE - {tag})
@@ -120,8 +138,8 @@ def parse_html(html: str) -> Node:
             node.children.append(unescape(raw) if tag == "textarea" else raw)
             at = end.end() if end else len(html)
         elif tag not in VOID and not attributes.endswith("/"):
+            depths[tag].append(len(stack))
             stack.append(node)
-            opened[tag] += 1
     if at < len(html):
         add_text(unescape(html[at:]))
     return root
@@ -175,34 +193,82 @@ class Lines:
         return self.done
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells of lines, every column as wide as its widest line."""
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            if i == len(widths):
-                widths.append(0)
-            widths[i] = max([widths[i], *map(len, cell)])
-    found = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            found.append("  ".join((cell[n] if n < len(cell) else "").ljust(w) for cell, w in zip(row, widths, strict=False)).rstrip())
-    return found
+class Table:
+    """The cells of a table as (column, column after it, lines), row by row."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[int, int, list[str]]]] = []
+        self._below: dict[int, tuple[int, int]] = {}  # first column of a cell -> column after it, row after it
+
+    def add(self, cell: list[str], columns: int = 1, rows: int = 1) -> None:
+        """Puts a cell in the row's next column that no cell from above reaches into."""
+        if not self.rows:
+            self.rows.append([])
+        row, n = self.rows[-1], len(self.rows)
+        at = row[-1][1] if row else 0
+        while at in self._below and self._below[at][1] > n:
+            at = self._below[at][0]
+        row.append((at, at + columns, cell))
+        if rows != 1 and len(self._below) < 1000:  # an entry for each column at most
+            self._below[at] = (at + columns, n + rows if rows else 1 << 30)
+
+    def caption(self, cell: list[str]) -> None:
+        self.rows += [[(0, 1 << 30, cell)], []]
+
+    def _starts(self) -> dict[int, int]:
+        """Where each column starts: right of all that ends before it."""
+        widths: dict[tuple[int, int], int] = {}
+        for row in self.rows:
+            for at, end, cell in row:
+                widest = max((len(line) for line in cell if len(line) <= WIDEST), default=0)
+                widths[at, end] = max(widths.get((at, end), 0), widest)
+        ending = sorted(widths, key=lambda span: span[1])
+        starts: dict[int, int] = {}
+        done = right = 0
+        for column in sorted({at for at, _ in widths}):
+            while done < len(ending) and ending[done][1] <= column:
+                right = max(right, starts[ending[done][0]] + widths[ending[done]] + 2)
+                done += 1
+            starts[column] = right
+        return starts
+
+    def lines(self) -> list[str]:
+        starts = self._starts()
+        letters = sum(len(line) - line.count(" ") for row in self.rows for *_, cell in row for line in cell)
+        room = 10 * letters + 4000
+        found = []
+        for row in self.rows:
+            height = max((len(cell) for *_, cell in row), default=0)
+            room -= height * (starts[row[-1][0]] + len(row)) if row else 0
+            if room < 0:
+                return [line for row in self.rows for *_, cell in row for line in cell]
+            for n in range(height):
+                parts, length = [], 0
+                for at, _, cell in row:
+                    if n < len(cell) and cell[n]:
+                        gap = max(starts[at] - length, 2 if length else 0)
+                        parts += [" " * gap, cell[n]]
+                        length += gap + len(cell[n])
+                found.append("".join(parts).rstrip())
+        return found
 
 
 def visible_text(html: str | None) -> str:
     """What the page shows, as lines of text; empty for null."""
     out = [Lines()]
-    tables: list[list[list[list[str]]]] = []
+    tables: list[Table | None] = []  # None: written cell by cell
     lists: list[int | None] = []
+    shown = [True]
     kept = 0
     todo: list[tuple[Node | str, bool]] = [(parse_html(html or ""), False)]
     while todo:
         node, leaving = todo.pop()
         if isinstance(node, str):
-            out[-1].text(node, kept > 0)
+            if shown[-1]:
+                out[-1].text(node, kept > 0)
             continue
         tag = node.tag
+        cell = tag in _CELL and bool(tables)
         if not leaving:
             if node.hidden():
                 continue
@@ -210,17 +276,20 @@ def visible_text(html: str | None) -> str:
                 out[-1].end_line(True)
                 continue
             if tag == "input":
-                if (node.get("type") or "text").lower() in ("submit", "button", "reset", "text") and node.get("value"):
+                if node.visible(shown[-1]) and (node.get("type") or "text").lower() in ("submit", "button", "reset", "text") and node.get("value"):
                     out[-1].text(f" {node.get('value')} ")
                 continue
-            if tag in ("td", "th", "caption") and tables:
+            shown.append(node.visible(shown[-1]))
+            if cell and tables[-1]:
                 out.append(Lines())
+            elif cell:
+                out[-1].end_line()
             elif tag in BLOCK:
                 out[-1].gap() if tag in APART and not (lists and tag in ("ul", "ol")) else out[-1].end_line()
             if tag == "table":
-                tables.append([])
-            elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables.append(Table() if len(tables) < DEEPEST else None)
+            elif tag == "tr" and tables and tables[-1]:
+                tables[-1].rows.append([])
             elif tag in ("ul", "ol", "menu"):
                 lists.append(1 if tag == "ol" else None)
             elif tag == "li":
@@ -233,13 +302,18 @@ def visible_text(html: str | None) -> str:
             todo.append((node, True))
             todo.extend((child, False) for child in reversed(node.children))
             continue
-        if tag in ("td", "th", "caption") and tables:
-            cell = out.pop().lines()
-            if tag == "caption" or not tables[-1]:
-                tables[-1].append([])
-            tables[-1][-1].append(cell)
+        shown.pop()
+        if cell and tables[-1]:
+            lines = out.pop().lines()
+            if tag == "caption":
+                tables[-1].caption(lines)
+            else:
+                tables[-1].add(lines, max(node.span("colspan", 1000), 1), node.span("rowspan", 65534))
+        elif cell:
+            out[-1].end_line()
         elif tag == "table":
-            for line in _aligned(tables.pop()):
+            table = tables.pop()
+            for line in table.lines() if table else ():
                 out[-1].text(line, True)
                 out[-1].end_line()
         elif tag in ("ul", "ol", "menu"):
