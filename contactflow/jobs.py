@@ -14,6 +14,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contactflow.plans import analytics as an
 from contactflow.plans import answer_model as am
@@ -27,6 +28,7 @@ from contactflow.plans import email_sync as es
 from contactflow.plans import events as ev
 from contactflow.plans import history_upkeep as hu
 from contactflow.plans import identity as idn
+from contactflow.plans import incremental_load as il
 from contactflow.plans import stored_tables as st
 from contactflow.session import OUTPUT_CONF, new_work_path, shared_dir, written
 from contactflow.sources.tables import TableSet
@@ -73,6 +75,36 @@ def load_campaign_csv_details(spark: SparkSession, folder: str) -> DataFrame:
     return written(cv.new_details(lines, cl.new_enrolments(lines, t.campania_eos)), "load-campaign-csv-details")
 
 
+def load_campaigns_in_parallel(spark: SparkSession, folder: str) -> DataFrame:
+    """Two loads at the same time, each with about half of the files, on one set of tables;
+    returns the enrolments that they append, with file and line."""
+    t, root = TableSet(spark, folder), new_work_path(spark, "campaign-tables")
+    buckets = _buckets(t)
+    il.start_store(spark, root, t.empresarios, t.campania_eos, t.detalle_contactos, t.campanias_paises, buckets)
+    half = F.pmod(F.xxhash64("archivo"), F.lit(2))
+    return il.load_together(spark, root, [t.carga_campania.filter(half == n) for n in range(2)],
+                            t.paises, t.centros, buckets)[il.ENROLLED]
+
+
+def undo_campaign_file(spark: SparkSession, folder: str, archivo: str | None = None) -> DataFrame:
+    """Loads all files, then takes one back: ``archivo``, or the accepted file with the most
+    lines. Returns the contacts."""
+    t, root = TableSet(spark, folder), new_work_path(spark, "campaign-tables")
+    buckets = _buckets(t)
+    il.start_store(spark, root, t.empresarios, t.campania_eos, t.detalle_contactos, t.campanias_paises, buckets)
+    loaded = il.load_new_files(spark, root, t.carga_campania, t.paises, t.centros, buckets)
+    if archivo is None:
+        longest = cl.accepted_lines(t.carga_campania).groupBy("archivo").count().orderBy(F.desc("count"), "archivo").first()
+        if longest is None:
+            return loaded["empresarios"]
+        archivo = longest.archivo
+    return il.undo_file(spark, root, archivo, t.carga_campania, t.paises, t.centros, buckets)["empresarios"]
+
+
+def resent_campaign_files(spark: SparkSession, folder: str) -> DataFrame:
+    return cl.resent_files(TableSet(spark, folder).carga_campania)
+
+
 def load_campaign_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     return written(cl.new_enrolments(t.carga_campania, t.campania_eos).select(
@@ -129,10 +161,14 @@ def contact_history(spark: SparkSession, folder: str) -> DataFrame:
     return written(cl.contact_history(t.carga_campania, t.paises, t.centros, t.empresarios), "contact-history")
 
 
+def _buckets(t: TableSet) -> int:
+    return max(8, t.empresarios.count() // 1_000_000)  # about a million contacts in each
+
+
 def contact_history_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """What each campaign file changes in the contacts' history, which is written file by file."""
     t, root = TableSet(spark, folder), new_work_path(spark, "contact-history")
-    buckets = max(8, t.empresarios.count() // 1_000_000)  # about a million contacts in each
+    buckets = _buckets(t)
     hu.start_history(spark, root, t.empresarios, buckets)
     return hu.record_files(spark, root, t.carga_campania, t.paises, t.centros, buckets)[hu.REPORT].drop("subido_en")
 
@@ -324,6 +360,13 @@ def call_history_export(spark: SparkSession, folder: str) -> DataFrame:
                    "call-history", partition_by=("mes",))
 
 
+def call_contact_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every call with its contact's record as it stood when the call was made."""
+    t = TableSet(spark, folder)
+    history = cl.contact_history(t.carga_campania, t.paises, t.centros, t.empresarios)
+    return cg.call_contact_as_of(t.registro_llamadas, t.campania_eos, history)
+
+
 def agent_call_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the agents' lists of contacts that still have to be called."""
     t = TableSet(spark, folder)

@@ -179,3 +179,19 @@ def call_history(calls: DataFrame, usuarios: DataFrame, campania_eos: DataFrame,
             .select("id_llamada", "inicio", F.trunc("inicio", "month").alias("mes"),
                     whole_seconds("fin", "inicio").alias("segundos"), "resultado", "agente",
                     "id_campania", "id_empresario", "pais", "centro"))
+
+
+def call_contact_as_of(registro_llamadas: DataFrame, campania_eos: DataFrame, history: DataFrame) -> DataFrame:
+    """Every call with the version of its contact in ``history`` that was valid when it began.
+
+    Calls without an enrolment, or before the contact's first version, keep null values. A
+    contact's versions are few (one for each file at most), so joining on the contact and then
+    comparing times costs little more than the join itself.
+    """
+    calls = registro_llamadas.select("id_llamada", "inicio", "resultado", "id_campania_eo").join(
+        campania_eos.select("id_campania_eo", "id_empresario"), "id_campania_eo", "left")
+    values = [c for c in history.columns if c not in ("id_empresario", "valido_desde", "valido_hasta")]
+    versions = history.withColumnRenamed("id_empresario", "__key")
+    valid = ((F.col("id_empresario") == F.col("__key")) & (F.col("valido_desde").isNull() | (F.col("valido_desde") <= F.col("inicio")))
+             & (F.col("valido_hasta").isNull() | (F.col("valido_hasta") > F.col("inicio"))))
+    return calls.join(versions, valid, "left").select("id_llamada", "inicio", "resultado", "id_empresario", *values)

@@ -146,9 +146,9 @@ def file_records(lines: DataFrame, paises: DataFrame, centros: DataFrame) -> Dat
     return clean_contacts(first, paises, centros, keep=("archivo", "subido_en"))
 
 
-def winning_records(lines: DataFrame, paises: DataFrame, centros: DataFrame) -> DataFrame:
+def winning_records(lines: DataFrame, paises: DataFrame, centros: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One clean record per key: the first line of the key in the last accepted file
-    (by upload time, then name) that holds it.
+    (by upload time, then name) that holds it. ``keep`` may name columns of ``FILE_ORDER``.
 
     A single grouped ``max_by`` on (file order, -line) picks the line before
     any cleaning, so lookups run once per contact, not once per line.
@@ -156,7 +156,7 @@ def winning_records(lines: DataFrame, paises: DataFrame, centros: DataFrame) ->
     kept = kept_lines(lines).select("subido_en", "archivo", "fila", *RAW_CONTACT)
     order = F.struct(F.col("subido_en"), F.col("archivo"), -F.col("fila"))
     winner = dedup_by_key(kept, ["id_empresario"], [order], keep="last")
-    return clean_contacts(winner, paises, centros)
+    return clean_contacts(winner, paises, centros, keep)
 
 
 def load_contacts(lines: DataFrame, paises: DataFrame, centros: DataFrame,
@@ -415,6 +415,21 @@ def repeated_keys_in_files(lines: DataFrame) -> DataFrame:
     return grouped.filter(F.col("lineas") >= 2)
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files that repeat an earlier one under another name, with the first such file.
+
+    Copies have the same campaign and the same lines, to the letter; null and '' differ.
+    A file is known by the sum of its different lines' digests, so no task sees a whole file.
+    """
+    content = F.sha2(F.to_json(F.struct("id_campania", "fila", *RAW_CONTACT, *ATTRIBUTES)), 256)
+    different = lines.groupBy("archivo", content.alias("digest")).agg(F.min("subido_en").alias("subido_en"), F.count(F.lit(1)).alias("n"))
+    parts = [F.sum(F.conv(F.substring("digest", at, 15), 16, 10).cast("decimal(20,0)")).alias(f"part{at}") for at in (1, 16, 31)]
+    same = [f"part{at}" for at in (1, 16, 31)]
+    files = different.groupBy("archivo").agg(F.min("subido_en").alias("subido_en"), F.sum("n").alias("lineas"), *parts)
+    firsts = files.groupBy(*same).agg(F.min(F.struct(*FILE_ORDER))["archivo"].alias("original"))
+    return files.join(firsts, same).filter("archivo != original").select("archivo", "original", "lineas")
+
+
 def unpivot_campaign_attributes(lines: DataFrame) -> DataFrame:
     """Every line's five attribute cells as name/value rows, nulls kept."""
     return unpivot_attributes(lines, ["archivo", "fila", "id_empresario"], ATTRIBUTES)

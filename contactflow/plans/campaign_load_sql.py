@@ -307,3 +307,32 @@ WHERE id_empresario IS NOT NULL AND id_empresario <> ''
 GROUP BY archivo, id_empresario
 HAVING count(*) >= 2
 """
+
+# The contacts as a load without the longest accepted file leaves them.
+UNDO_CAMPAIGN_FILE_SQL = f"""
+WITH carga_campania AS (
+  SELECT * FROM main.carga_campania WHERE archivo IS DISTINCT FROM (
+    SELECT archivo FROM main.carga_campania GROUP BY archivo
+    HAVING NOT bool_or({_BAD_DISCOUNT}) ORDER BY count(*) DESC, archivo LIMIT 1))
+SELECT * FROM ({LOAD_CAMPAIGN_FILES_SQL})
+"""
+
+RESENT_CAMPAIGN_FILES_SQL = """
+WITH lines AS (
+  SELECT archivo, subido_en, fila, {'campaign': id_campania, 'line': fila, 'contact': [id_empresario, nombre, mail, telefono, celular,
+    pais, descuento, fecha_alta, sexo, centro_alta], 'attributes': [nivel, puntos, segmento, canal, comentario]} AS content
+  FROM carga_campania),
+files AS (SELECT archivo, min(subido_en) AS subido_en, count(*) AS lineas, list_sort(list(DISTINCT content)) AS content
+          FROM lines GROUP BY archivo),
+firsts AS (SELECT archivo, first_value(archivo) OVER (PARTITION BY content ORDER BY subido_en, archivo) AS original, lineas FROM files)
+SELECT archivo, original, lineas FROM firsts WHERE archivo <> original
+"""
+
+CALL_CONTACT_AS_OF_SQL = f"""
+SELECT c.id_llamada, c.inicio, c.resultado, e.id_empresario, h.archivo, h.nombre, h.mail, h.telefono, h.celular, h.id_pais,
+       h.descuento, h.fecha_alta, h.sexo, h.id_centro_alta
+FROM registro_llamadas c
+LEFT JOIN campania_eos e ON e.id_campania_eo = c.id_campania_eo
+LEFT JOIN ({CONTACT_HISTORY_SQL}) h ON h.id_empresario = e.id_empresario
+  AND (h.valido_desde IS NULL OR h.valido_desde <= c.inicio) AND (h.valido_hasta IS NULL OR h.valido_hasta > c.inicio)
+"""

@@ -26,6 +26,9 @@ CASES = [
     ("file_quality_report", q.FILE_QUALITY_REPORT_SQL),
     ("unknown_centre_names", q.UNKNOWN_CENTRE_NAMES_SQL),
     ("repeated_keys_in_files", q.REPEATED_KEYS_IN_FILES_SQL),
+    ("undo_campaign_file", q.UNDO_CAMPAIGN_FILE_SQL),
+    ("resent_campaign_files", q.RESENT_CAMPAIGN_FILES_SQL),
+    ("call_contact_as_of", q.CALL_CONTACT_AS_OF_SQL),
 ]
 
 

@@ -68,3 +68,43 @@ def test_loads_at_the_same_time_share_no_ids(spark, store, monkeypatch):
     assert after["campania_eos"].count() == t.campania_eos.count() + 2 == after["campania_eos"].select("id_campania_eo").distinct().count()
     with pytest.raises(VersionTaken):
         publish(il.Version(spark, root, 2, {}), {})
+
+
+def test_loads_run_together_and_one_may_fail(spark, store, monkeypatch):
+    """Parts that end in any order give the tables of one load, but for the ids; a failed load leaves the other's rows."""
+    t, root = store
+    files = t.carga_campania
+    late = files.filter("subido_en >= timestamp_ntz'2024-07-01'")
+    early = files.filter("subido_en < timestamp_ntz'2024-07-01'")
+    details = cl.new_details
+
+    def fail_for_early(lines, enrolments):
+        if lines.filter("subido_en < timestamp_ntz'2024-07-01'").isEmpty():
+            return details(lines, enrolments)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(il.cl, "new_details", fail_for_early)
+        il.load_together(spark, root, [early, late], t.paises, t.centros)
+    assert newest_version(spark, root)[il.ENROLLED].count() == cl.kept_lines(late).count()
+
+    whole = il.load_together(spark, root, [early, files], t.paises, t.centros)  # both are given the early files
+    enrolled = whole[il.ENROLLED]
+    assert _rows(enrolled.select("archivo", "fila")) == _rows(cl.kept_lines(files).select("archivo", "fila"))
+    assert whole["campania_eos"].select("id_campania_eo").distinct().count() == whole["campania_eos"].count()
+    assert _rows(whole["empresarios"]) == _rows(cl.load_contacts(files, t.paises, t.centros, t.empresarios))
+
+
+def test_file_taken_back_leaves_no_trace(spark, store):
+    t, root = store
+    files = t.carga_campania
+    loaded = il.load_new_files(spark, root, files, t.paises, t.centros)
+    name = cl.accepted_lines(files).groupBy("archivo").count().orderBy("count", "archivo").first().archivo
+    after = il.undo_file(spark, root, name, files, t.paises, t.centros)
+    others = files.filter(files.archivo != name)
+    assert _rows(after["empresarios"]) == _rows(cl.load_contacts(others, t.paises, t.centros, t.empresarios))
+    assert _rows(after["campanias_paises"]) == _rows(cl.campaign_countries(others, t.paises, t.campanias_paises))
+    gone = loaded[il.ENROLLED].filter(loaded[il.ENROLLED].archivo == name).select("id_campania_eo")
+    for table in ("campania_eos", "detalle_contactos"):
+        assert _rows(after[table]) == _rows(loaded[table].join(gone, "id_campania_eo", "left_anti"))
+    assert il.undo_file(spark, root, name, files, t.paises, t.centros) == after
