@@ -104,7 +104,7 @@ def test_file_taken_back_leaves_no_trace(spark, store):
     others = files.filter(files.archivo != name)
     assert _rows(after["empresarios"]) == _rows(cl.load_contacts(others, t.paises, t.centros, t.empresarios))
     assert _rows(after["campanias_paises"]) == _rows(cl.campaign_countries(others, t.paises, t.campanias_paises))
-    gone = loaded[il.ENROLLED].filter(loaded[il.ENROLLED].archivo == name).select("id_campania_eo")
+    gone = loaded[il.ENROLLED].join(files.filter(files.archivo == name), "archivo", "left_semi").select("id_campania_eo")
     for table in ("campania_eos", "detalle_contactos"):
         assert _rows(after[table]) == _rows(loaded[table].join(gone, "id_campania_eo", "left_anti"))
     assert il.undo_file(spark, root, name, files, t.paises, t.centros) == after
