@@ -9,13 +9,22 @@ whose normalised names are nearly identical (trigram Jaccard similarity).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contactflow.functions.cleaning import ascii_digits, collapse_space, strip_space
 from contactflow.operators.components import connected_components
+from contactflow.session import new_work_path
 
 MIN_PHONE_DIGITS = 7
+LONG_NAME = 40
 
 
 def identity_keys(empresarios: DataFrame) -> DataFrame:
@@ -87,37 +96,85 @@ def _gram_rows(people: DataFrame, form: Column) -> DataFrame:
             .withColumn("gram", F.expr("substring(__form, __i, 3)")).drop("__form", "__i"))
 
 
+def _key_places(n: int, m: int, threshold: float) -> np.ndarray | None:
+    """Which of a name's ``n`` grams make up its keys for names of ``m`` grams; one key a row.
+
+    Two similar names share at least ``need`` grams. The first ``deep`` of these, rarest first,
+    lie among the first ``n - need + deep`` grams of either name, so both choose them for a key.
+    """
+    need = max(1, math.ceil(threshold * (n + m) / (1 + threshold) - 1e-9))
+    if need > min(n, m):
+        return None
+    spare = max(n, m) - need
+    deep = max(d for d in range(1, min(need, 4) + 1) if d == 1 or math.comb(spare + d, d) <= 21)
+    return np.array(list(combinations(range(n - need + deep), deep)))
+
+
+def _name_keys(threshold: float):
+    """Keys of each name, of which similar names have one in common.
+
+    Several rare grams make a key, so few other names share it. Names with a partner of more than
+    ``LONG_NAME`` grams also take single grams, which keeps the keys in proportion to the name.
+    """
+    def places(n: int) -> Iterator[tuple[int, np.ndarray]]:
+        largest = math.floor(n / threshold + 1e-9)
+        for m in range(math.ceil(n * threshold - 1e-9), min(largest, LONG_NAME) + 1) if n <= LONG_NAME else ():
+            at = _key_places(n, m, threshold)
+            if at is not None:
+                yield min(n, m) * (LONG_NAME + 1) + max(n, m), at
+        if largest > LONG_NAME:
+            yield 0, np.arange(min(n, n - math.ceil(n * threshold - 1e-9) + 1))[:, None]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).value_lengths().to_numpy()
+            hashes, starts = batch.column(2).flatten().to_numpy(), np.cumsum(sizes) - sizes
+            for n in np.unique(sizes):
+                rows = np.flatnonzero(sizes == n)
+                own = hashes[starts[rows][:, None] + np.arange(n)]
+                for kind, at in places(int(n)):
+                    keys = own[:, at].sum(axis=2) + kind
+                    names = batch.select([0, 1]).take(pa.array(np.repeat(rows, len(at))))
+                    yield pa.RecordBatch.from_arrays(
+                        [*names.columns, pa.array(np.full(keys.size, n, np.int32)), pa.array(keys.ravel())], ["name", "id_pais", "n", "key"])
+    return run
+
+
 def similar_contact_names(empresarios: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of contacts of one country whose name trigram sets have Jaccard similarity
     at least ``threshold``, with the exact similarity.
 
-    Exact prefix filtering keeps the candidate join small: grams are ordered
-    from rarest to most common, and two sets with similarity t or more must
-    share one of the first |A| - ceil(t·|A|) + 1 grams of each. Candidates also
-    pass a size filter. Each side carries its whole gram set, so the exact
-    similarity is computed on the joined row, and a pair sharing several
-    prefix grams is kept only at the first of them (no distinct, no second
-    join back to the sets).
+    Contacts with equal gram sets count as one name until the end. Names are compared when
+    they share a key made of several of their rarest grams (``_name_keys``), which every
+    similar pair does, so no pair is missed and few others are compared.
     """
-    people = empresarios.filter(F.col("id_pais").isNotNull()).select("id_empresario", "id_pais", "nombre")
+    spark = empresarios.sparkSession
+    people = empresarios.filter(F.col("id_pais").isNotNull() & F.col("id_empresario").isNotNull()).select("id_empresario", "id_pais", "nombre")
     exploded = _gram_rows(people, name_form(F.col("nombre"))).drop("nombre")
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))
-    ranked = exploded.join(freq, "gram")
-    ordered = ranked.groupBy("id_empresario", "id_pais").agg(
-        F.array_sort(F.collect_set(F.struct("f", "gram"))).alias("o"))
-    size = F.size("o")
-    prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    prefixes = ordered.select(
-        "id_empresario", "id_pais", size.alias("sz"), F.col("o")["gram"].alias("g"),
-        F.slice("o", 1, prefix_len).alias("pa")).select("*", F.explode("pa").alias("p"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = a.join(b, (F.col("a.id_pais") == F.col("b.id_pais")) & (F.col("a.p.gram") == F.col("b.p.gram"))
-                  & (F.col("a.id_empresario") < F.col("b.id_empresario"))
-                  & (F.col("b.sz") >= F.col("a.sz") * threshold - 1e-9)
-                  & (F.col("a.sz") >= F.col("b.sz") * threshold - 1e-9))
-    first_shared = F.element_at(F.array_intersect(F.col("a.pa"), F.col("b.pa")), 1) == F.col("a.p")
-    sim = (F.size(F.array_intersect("a.g", "b.g")) / F.size(F.array_union("a.g", "b.g"))).cast("double")
-    return (cand.filter(first_shared)
-            .select(F.col("a.id_empresario").alias("id_a"), F.col("b.id_empresario").alias("id_b"),
-                    sim.alias("similitud"))
-            .filter(F.col("similitud") >= threshold))
+    ordered = exploded.join(freq, "gram").groupBy("id_empresario", "id_pais").agg(
+        F.array_sort(F.collect_set(F.struct("f", "gram", F.xxhash64("gram").alias("hash")))).alias("o"))
+    path = new_work_path(spark, "contact-names")
+    (ordered.select("id_empresario", "id_pais", F.col("o.gram").alias("grams"), F.col("o.hash").alias("hashes"))
+     .withColumn("name", F.min("id_empresario").over(Window.partitionBy("id_pais", "grams"))).write.parquet(path))
+    contacts = spark.read.parquet(path)
+    names = contacts.filter(F.col("name") == F.col("id_empresario"))
+
+    keys = names.select("name", "id_pais", "hashes").mapInArrow(
+        _name_keys(threshold), T.StructType([contacts.schema["name"], contacts.schema["id_pais"]]).add("n", "integer").add("key", "long"))
+    a, b = keys.alias("a"), keys.alias("b")
+    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id_pais") == F.col("b.id_pais"))
+                    & ((F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.name") < F.col("b.name"))))
+                    & (F.col("a.n") >= F.col("b.n") * threshold - 1e-9))
+             .select(F.struct("a.name", "a.id_pais").alias("a"), F.struct("b.name", "b.id_pais").alias("b")).distinct())
+    grams = names.select(F.struct("name", "id_pais").alias("name"), "grams")
+    sim = (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).cast("double")
+    alike = (pairs.join(grams.toDF("a", "ga"), "a").join(grams.toDF("b", "gb"), "b")
+             .select("a", "b", sim.alias("similitud")).filter(F.col("similitud") >= threshold))
+
+    members = contacts.select(F.struct("name", "id_pais").alias("name"), "id_empresario")
+    first, second = members.toDF("a", "id_a"), members.toDF("b", "id_b")
+    others = alike.join(first, "a").join(second, "b").select(
+        F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similitud")
+    same = first.join(second, (F.col("a") == F.col("b")) & (F.col("id_a") < F.col("id_b"))).select("id_a", "id_b", F.lit(1.0).alias("similitud"))
+    return others.unionByName(same)

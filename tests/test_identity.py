@@ -1,6 +1,7 @@
 """Identity groups and similar names against brute-force Python versions."""
 
 import os
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from contactflow import jobs
 from contactflow.operators.components import connected_components
+from contactflow.plans.identity import _name_keys
 
 
 def _contacts(scale):
@@ -146,3 +148,22 @@ def test_similar_names_on_awkward_rows(spark):
     assert len(got) == len({(a, b) for a, b, _ in got})
     assert {(a, b): s for a, b, s in got} == pytest.approx(expected)
     assert ("c04", "c05") in expected and ("c01", "c02") in expected and ("c08", "c10") in expected
+
+
+def test_similar_names_share_a_key_that_few_others_have(spark):
+    from contactflow.plans.identity import similar_contact_names
+
+    # Made-up names of one country: all share their rarest kind of gram, some differ in the last letter, some are long.
+    rng = random.Random(5)
+    syllables = [c + v for c in "bdlmnrst" for v in "aeiou"]
+    names = ["".join(rng.choices(syllables, k=rng.choice((3, 5, 6, 21, 30)))) + " wzk" for _ in range(400)]
+    names += [n[:-1] for n in names[:100]] + [n + "xy" for n in names[50:250]] + names[:20]
+    df = spark.createDataFrame([(f"c{i:04d}", n, 1) for i, n in enumerate(names)], "id_empresario string, nombre string, id_pais long")
+    sets = [_grams(n) for n in names]
+    expected = {(f"c{i:04d}", f"c{j:04d}") for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)}
+    assert {(r.id_b, r.id_a) for r in similar_contact_names(df).collect()} == expected
+
+    schema = "name string, id_pais long, n int, key long"
+    short = df.filter("length(nombre) < 20").selectExpr("id_empresario", "id_pais", "transform(sequence(1, length(nombre) - 2), i -> xxhash64(substr(nombre, i, 3))) hashes")
+    met = short.mapInArrow(_name_keys(0.8), schema).groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert met < short.count() * 20
