@@ -15,10 +15,8 @@ transitively. The work goes in these steps:
    the pair and drop hopeless ones, with a margin of ``MARGIN`` standard errors.
    The rest is decided exactly, on the whole sets.
 4. Members that a hub does not link may still be linked to each other. Classes
-   whose sketch largely occurs in other groups are compared by an exact prefix
-   filter on whole sets: shingles found in one group only can't link two groups,
-   which settles most of them by counting, and the others meet at the rarest
-   shingles they share.
+   whose sketch largely occurs in other groups are compared exactly on whole sets
+   (``group_links``).
 
 Nothing is capped or sampled. Every join is on a shingle or a document id, so
 Spark can split a hot key.
@@ -35,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactflow.llm.group_links import links_between_groups
 from contactflow.llm.storage import staged
 from contactflow.llm.text import shingle_sets
 from contactflow.operators.components import connected_components
@@ -163,33 +162,8 @@ def _across_groups(texts: DataFrame, lists: DataFrame, sketched: DataFrame, grou
     open_ids = staged(named.join(spread, "value", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("open"))
                       .join(sketched.select("id", "n"), "id")
                       .filter(F.col("open") >= least * F.least("n", F.lit(k))).select("id"), "open-ids")
-    sets = staged(_sets(texts, open_ids, words).join(open_ids, "id", "left_semi").join(groups, "id", "left")
-                  .select("id", F.coalesce("group", "id").alias("group"), "shingles"), "open-sets")
-    rows = sets.select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = (rows.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi"),
-                                          F.min("n").alias("smallest"), F.count(F.lit(1)).alias("holders"))
-              .filter("lo < hi").drop("lo", "hi"))
-    # overlap with another group is at most `open`; a partner of size m needs percent * (n + m) / (100 + percent)
-    lists_of = (rows.select("id", "shingle").join(shared, "shingle").groupBy("id")
-                .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("rare"), F.min("smallest").alias("smallest"))
-                .join(sets.select("id", "group", F.size("shingles").alias("n")), "id")
-                .withColumn("open", F.size("rare"))
-                .withColumn("largest", F.floor(F.col("open") * (100 + percent) / percent) - F.col("n"))
-                .filter((100 * F.col("open") >= percent * F.col("n")) & (F.col("largest") >= F.col("smallest"))
-                        & (100 * F.col("largest") >= percent * F.col("n"))))
-    # at least ceil(p * n) of the open shingles are shared, so one of the rarest open - ceil(p * n) + 1 is
-    prefix = F.expr(f"slice(rare, 1, cast(open - ceil({percent} * n / 100) + 1 as int))")
-    # two sets share no more than what follows their first common shingle, in this order
-    firsts = staged(lists_of.select("id", "group", "n", "open", "largest", F.posexplode(prefix).alias("before", "at"))
-                    .select("id", "group", "n", "largest", F.col("at.shingle").alias("shingle"), (F.col("open") - F.col("before")).alias("rest")), "prefixes")
-    x, y = firsts.alias("x"), firsts.alias("y")
-    pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
-                    & (F.col("x.group") != F.col("y.group")) & (F.col("x.n") <= F.col("y.largest"))
-                    & (F.col("y.n") <= F.col("x.largest"))
-                    & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n")))
-                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    return _verified(pairs, sets.select("id", "shingles"), percent)
+    sets = staged(_sets(texts, open_ids, words).join(open_ids, "id", "left_semi"), "open-sets")
+    return links_between_groups(sets.toDF("id", "tokens"), groups, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
