@@ -1,4 +1,4 @@
-"""Joins documents whose word n-grams are alike, by a matrix of tokens and groups.
+"""Joins documents whose word n-grams are alike, by groups and matrices of tokens.
 
 Two documents are linked when the sets of their word shingles (tokens here) have a
 Jaccard similarity of at least ``percent`` / 100. All links between different texts
@@ -8,12 +8,8 @@ count, and none is missed:
 2. Similar classes are put in groups: among the holders of a token, each is compared
    with the one that shares most with the corpus, and true links join groups. A family of
    thousands of edited copies becomes one group, and its members need no more comparing.
-3. The matrix holds the union of each group's tokens, a row for each token and group.
-   A document can only be linked to a member of another group if that union holds
-   ``percent`` of the document's own tokens. Few groups reach this bound, and only
-   these are opened.
-4. In opened groups, members that share a rare token with the document are compared with
-   it on whole sets.
+3. Documents that still share enough with other groups are compared with these on whole
+   sets, family by family (``group_links``).
 
 The first tokens in hash order settle most documents before any whole set is moved: if
 two sets have ``need`` tokens in common, the first ``extra`` of these lie among the first
@@ -30,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactflow.llm.group_links import links_between_groups
 from contactflow.llm.storage import staged
 from contactflow.llm.text import shingle_sets
 from contactflow.operators.components import connected_components
@@ -117,39 +114,7 @@ def _undecided(texts: DataFrame, holders: DataFrame, groups: DataFrame, words: i
     starts = _in_groups(holders.drop("times"), groups)
     waiting = staged(starts.join(_of_several(starts), "token", "left_semi").groupBy("id", "n").agg(F.count(F.lit(1)).alias("shared"))
                      .filter(F.col("shared") >= F.ceil(_need("n", percent) / SHARE)).select("id"), "undecided")
-    return staged(_whole_sets(texts, waiting, words).withColumn("n", F.size("tokens").cast("long")), "undecided-sets")
-
-
-def _across(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between members of different groups."""
-    cells = _in_groups(sets.select("id", "n", F.explode("tokens").alias("token")), groups)
-    # what all other groups hold of a document bounds what one of them holds, and so the size of a partner
-    least = f"cast(ceil({percent} * n / 100) as int)"
-    open_docs = staged(cells.join(_of_several(cells), "token").groupBy("id", "group", "n")
-                       .agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("own"))
-                       .withColumn("largest", F.floor(F.size("own") * (100 + percent) / percent) - F.col("n"))
-                       .filter((F.size("own") >= F.expr(least)) & (100 * F.col("largest") >= percent * F.col("n"))), "open-documents")
-    shared = open_docs.select("id", "group", "n", "largest", F.explode("own.token").alias("token"))
-    # two sets share no more than what follows the first token they have in common
-    rare = (open_docs.select("id", "group", "n", "largest", F.size("own").alias("held"), F.posexplode(F.expr(f"slice(own.token, 1, size(own) - {least} + 1)")).alias("before", "token"))
-            .withColumn("rest", F.col("held") - F.col("before")).drop("held", "before"))
-    matrix = staged(shared.groupBy("token", F.col("group").alias("other")).agg(
-        F.min("n").alias("smallest"), F.max("largest").alias("reach")), "token-groups")
-    near = staged(rare.join(matrix, "token").filter(
-        f"`group` <> other and smallest <= largest and n <= reach and {100 + percent} * rest >= {percent} * (n + smallest)").select("id", "other").distinct(), "near-groups")
-    # a group of one is as quickly compared as bounded
-    many = groups.select(F.col("group").alias("other")).distinct()
-    opened = staged(near.join(many, "other", "left_anti").select("id", "other").union(
-        shared.select("id", "n", "token").join(near.join(many, "other", "left_semi"), "id").join(matrix, ["token", "other"]).groupBy("id", "n", "other")
-                    .agg(F.count(F.lit(1)).alias("held"), F.min("smallest").alias("smallest"))
-                    .filter(((100 + percent) * F.col("held") >= percent * (F.col("n") + F.col("smallest"))) & (F.col("held") >= F.expr(least)))
-                    .select("id", "other")), "opened-groups")
-    members = shared.select("token", F.col("id").alias("member"), F.col("group").alias("other"), F.col("n").alias("m"), F.col("largest").alias("reach"))
-    pairs = (rare.select("id", "n", "largest", "rest", "token").join(opened, "id").join(members, ["token", "other"])
-             .filter((100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("m") <= F.col("largest")) & (F.col("n") <= F.col("reach"))
-                     & ((100 + percent) * F.col("rest") >= percent * (F.col("n") + F.col("m"))))
-             .select(F.least("id", "member").alias("a"), F.greatest("id", "member").alias("b")).distinct())
-    return _linked(pairs, sets, percent)
+    return staged(_whole_sets(texts, waiting, words), "undecided-sets")
 
 
 def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -169,7 +134,7 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     links = staged(_linked(pairs, _whole_sets(texts, ends, words), percent), "first-links")
     groups = staged(_grouped(links), "similar-groups")
-    more = staged(_across(_undecided(texts, holders, groups, words, percent), groups, percent), "links-across")
+    more = staged(links_between_groups(_undecided(texts, holders, groups, words, percent), groups, percent), "links-across")
     if not more.isEmpty():
         groups = _grouped(links.union(more))
 
