@@ -87,7 +87,7 @@ def links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> Da
     """Links (a, b) that connect all documents of different groups that links connect.
 
     ``sets`` has ``id`` and ``tokens``, each token once; ``groups`` has ``id`` and ``group``,
-    the smallest id in it. A document without a group is one of its own.
+    the smallest id in it. A document without a group is one of its own. Repeated rows count once.
     """
     grouped = sets.join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group"), F.size("tokens").cast("long").alias("n"), "tokens")
     cells = grouped.select("id", "group", "n", F.explode("tokens").alias("token"))
@@ -97,7 +97,7 @@ def links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> Da
     # what all other groups hold of a document bounds what one of them holds, and so the size of a partner
     least = f"cast(ceil({percent} * n / 100) as int)"
     open_docs = staged(cells.join(shared, "token").groupBy("id", "group", "n")
-                       .agg(F.array_sort(F.collect_list(F.struct("holders", "token", "family"))).alias("rare"), F.min("smallest").alias("smallest"))
+                       .agg(F.array_sort(F.collect_set(F.struct("holders", "token", "family"))).alias("rare"), F.min("smallest").alias("smallest"))
                        .withColumn("largest", F.floor(F.size("rare") * (100 + percent) / percent) - F.col("n"))
                        .filter((F.size("rare") >= F.expr(least)) & (F.col("largest") >= F.col("smallest")) & (100 * F.col("largest") >= percent * F.col("n")))
                        .select("id", "group", "n", F.col("rare.token").alias("own"),

@@ -38,6 +38,7 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, documents):
     linked = {(i, j) for j in range(len(sets)) for i in range(j)
               if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
     rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, tokens array<long>")
+    rows = rows.union(rows.filter("id % 7 < 2"))  # repeated rows change nothing
     groups = spark.createDataFrame([(i, g) for i, g in enumerate(group) if g == 0], "id long, `group` long")
     found = [(r.a, r.b) for r in gl.links_between_groups(rows, groups, 75).collect()]
     assert linked.issuperset(found)
