@@ -38,15 +38,21 @@ def verify_with_key_history(events: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def decode_fields(accepted: DataFrame) -> DataFrame:
-    """Typed payload fields of accepted requests (body parsed as JSON)."""
-    v = F.try_parse_json(F.col("body").cast("string"))
-    ts_text = json_field(v, "ts", "string")
-    return accepted.select(
+    """Typed payload fields of accepted requests (body parsed as JSON).
+
+    The fields mention the parsed body many times, and filters on them repeat them. ``explode``
+    of a single value makes it a column that Spark computes once for each request.
+    """
+    body = accepted.select("event_id", "recibido", F.explode(F.array(F.try_parse_json(F.col("body").cast("string")))).alias("__v"))
+    texts = body.withColumn("__ts", json_field(F.col("__v"), "ts", "string"))
+    moment = F.transform(F.array("__ts"), lambda text: F.when(F.substring(text, 11, 1) == "T", parse_timestamp(text)))
+    v = F.col("__v")
+    return texts.select("*", F.explode(moment).alias("ts")).select(
         "event_id", "recibido",
         json_field(v, "evento", "string").alias("evento"),
         json_field(v, "id_llamada", "integer").alias("id_llamada"),
         json_field(v, "agente", "integer").alias("agente"),
-        F.when(F.substring(ts_text, 11, 1) == "T", parse_timestamp(ts_text)).alias("ts"),
+        "ts",
         json_field(v, "duracion", "integer").alias("duracion"),
         json_field(v, "nota", "string").alias("nota"))
 

@@ -53,9 +53,9 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, keep_for: str =
 
 
 def _accepted_once(stream: DataFrame, key: bytes, keep_for: str) -> DataFrame:
-    accepted = label_events(stream, key).filter(F.col("status") == "accepted")
-    return decode_fields(accepted.withColumn("__rt", F.col("recibido").cast("timestamp"))
-                         .withWatermark("__rt", keep_for).dropDuplicatesWithinWatermark(["event_id"]))
+    accepted = decode_fields(label_events(stream, key).filter(F.col("status") == "accepted"))
+    return (accepted.withColumn("__rt", F.col("recibido").cast("timestamp"))
+            .withWatermark("__rt", keep_for).dropDuplicatesWithinWatermark(["event_id"]))
 
 
 def event_counts(path: str) -> PartialTotals:

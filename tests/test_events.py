@@ -135,6 +135,18 @@ def test_event_counts_per_minute(spark, sf001):
     assert got == dict(expected)
 
 
+def test_each_body_is_parsed_once_for_its_fields(spark):
+    # Made-up requests.
+    bodies = ['{"evento":"a","ts":"2024-02-29T10:11:12","id_llamada":7}', '{"evento":"b","ts":"2024-02-29"}', '{"evento":1,"ts":"2024-02-30T10:11:12"}', "[]"]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "event_id long, body string").selectExpr(
+        "event_id", "timestamp_ntz'2024-03-01' recibido", "cast(body as binary) body")
+    got = ev.decode_fields(rows)
+    assert [(r.event_id, r.evento, r.id_llamada, str(r.ts)) for r in got.orderBy("event_id").collect()] == [
+        (0, "a", 7, "2024-02-29 10:11:12"), (1, "b", None, "None"), (2, None, None, "None"), (3, None, None, "None")]
+    known = got.filter(F.col("ts").isNotNull() & F.col("evento").isNotNull()).select("ts", "evento")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def _rank_ok(values, q, v):
     values = sorted(values)
     n = len(values)
