@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.group_links import links_between_groups
+from contactflow.llm.picked_rows import marked, whole_sets, without
 from contactflow.llm.storage import staged
 from contactflow.llm.text import shingle_sets
 from contactflow.operators.components import connected_components
@@ -57,59 +58,11 @@ def _sketcher(words: int, k: int):
     return run
 
 
-def _marked(rows: DataFrame, ids: DataFrame, keep: bool = True, then=iter, schema=None) -> DataFrame:
-    """Rows whose id may be in ``ids``, found where they lie; without ``keep``, the rows surely not in it.
-
-    ``then`` turns the batches of these rows into ones of ``schema``, in the same Python process.
-
-    A bitmap of hashed ids, 32 MB at most however many there are, goes to every
-    task. A few percent of other rows look like members, more in a corpus that
-    fills the bitmap, so callers settle membership by a join.
-    """
-    bits = min(1 << 28, 1 << max(20, (16 * ids.count()).bit_length()))
-    place = F.pmod(F.xxhash64("id"), F.lit(bits))
-    parts = (ids.select(F.bitmap_bucket_number(place + 1).alias("part"), F.bitmap_bit_position(place + 1).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for part in parts:
-        found = np.frombuffer(part["bits"], np.uint8)
-        at = (part["part"] - 1) * len(found)
-        bitmap[at: at + len(found)] = found
-    held = rows.sparkSession.sparkContext.broadcast(bitmap)
-
-    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy()
-            member = (held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(member == keep))
-
-    return rows.withColumn("place", place).mapInArrow(lambda batches: then(found_in(batches)), schema or rows.schema)
-
-
-def _without_copies(sketched: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows of ``sketched`` whose id is not in ``copies``; nearly all stay where they lie."""
-    return _marked(sketched, copies, keep=False).unionByName(_marked(sketched, copies).join(copies, "id", "left_anti"))
-
-
-def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Whole shingle sets of the documents in ``ids`` and of a few others."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                part = batch.slice(lo, 256)
-                sets = list(shingle_sets(part.column(1), words))
-                ends = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
-
-    return _marked(texts, ids, then=run, schema="id long, shingles array<long>")
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     shared = F.size(F.array_intersect("sa", "sb")).cast("long")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("sa")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("sb")), "b")
             .withColumn("shared", shared)
             .filter(100 * F.col("shared") >= percent * (F.size("sa") + F.size("sb") - F.col("shared")))
             .select("a", "b"))
@@ -138,7 +91,7 @@ def _estimated(pairs: DataFrame, sketched: DataFrame, percent: int, k: int) -> D
     sizes = sketched.select("id", "n")
     alike = staged(pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
                    .filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b"), "pairs-of-like-size")
-    sketches = _marked(sketched.select("id", "sketch"), _ends(alike))
+    sketches = marked(sketched.select("id", "sketch"), _ends(alike))
     joined = F.slice(F.array_sort(F.array_union("ka", "kb")), 1, k)
     share = F.size(F.array_intersect(F.array_intersect("u", "ka"), "kb")) / F.size("u")
     p = percent / 100
@@ -162,8 +115,8 @@ def _across_groups(texts: DataFrame, lists: DataFrame, sketched: DataFrame, grou
     open_ids = staged(named.join(spread, "value", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("open"))
                       .join(sketched.select("id", "n"), "id")
                       .filter(F.col("open") >= least * F.least("n", F.lit(k))).select("id"), "open-ids")
-    sets = staged(_sets(texts, open_ids, words).join(open_ids, "id", "left_semi"), "open-sets")
-    return links_between_groups(sets.toDF("id", "tokens"), groups, percent)
+    sets = staged(whole_sets(texts, open_ids, words).join(open_ids, "id", "left_semi"), "open-sets")
+    return links_between_groups(sets, groups, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -181,12 +134,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = staged(texts.mapInArrow(_sketcher(words, k), "id long, n long, digest binary, sketch array<long>"), "sketches")
     classes = staged(sketched.filter("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "set-classes")
     copies = staged(sketched.select("id", "digest").join(classes, "digest").filter("id > first").select("id"), "copies")
-    values = _without_copies(sketched.select("id", "sketch"), copies).select("id", F.explode("sketch").alias("value"))
+    values = without(sketched.select("id", "sketch"), copies).select("id", F.explode("sketch").alias("value"))
     repeated = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     lists = staged(values.join(repeated, "value"), "inverted-lists")
 
     pairs = staged(_estimated(_hub_pairs(lists), sketched, percent, k), "candidates")
-    links = staged(_verified(pairs, _sets(texts, _ends(pairs), words), percent), "links")
+    links = staged(_verified(pairs, whole_sets(texts, _ends(pairs), words), percent), "links")
     groups = staged(_groups(links), "groups")
     more = staged(_across_groups(texts, lists, sketched, groups, words, percent, k), "more-links")
     if not more.isEmpty():

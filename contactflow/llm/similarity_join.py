@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.group_links import links_between_groups
+from contactflow.llm.picked_rows import marked, whole_sets, without
 from contactflow.llm.storage import staged
 from contactflow.llm.text import shingle_sets
 from contactflow.operators.components import connected_components
@@ -52,19 +53,6 @@ def _starts(words: int, percent: int):
     return run
 
 
-def _whole_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                part = batch.slice(lo, 256)
-                sets = list(shingle_sets(part.column(1), words))
-                ends = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "tokens"])
-
-    return texts.join(ids, "id", "left_semi").mapInArrow(run, "id long, tokens array<long>")
-
-
 def _need(n: str, percent: int) -> Column:
     """How many tokens a set of ``n`` shares with any that it is linked to, at least."""
     return F.ceil(percent * F.col(n) / 100)
@@ -84,9 +72,14 @@ def _grouped(links: DataFrame) -> DataFrame:
     return connected_components(ends.select("node").distinct(), ends).toDF("id", "group")
 
 
-def _holders(tokens: DataFrame) -> DataFrame:
-    """The rows whose token occurs in other rows too, with its count."""
-    return tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"), "token")
+def _holders(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The first tokens of documents that other documents have too, with their count; few others are moved for it."""
+    def tokens(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "n", F.explode("start").alias("token"))
+
+    repeated = staged(tokens(without(docs.select("id", "n", "start"), copies)).groupBy("token").agg(F.count(F.lit(1)).alias("times"))
+                      .filter("times > 1"), "repeated-tokens")
+    return marked(tokens(docs), repeated.select("token"), key="token").join(repeated, "token").join(copies, "id", "left_anti")
 
 
 def _first_pairs(holders: DataFrame, percent: int) -> DataFrame:
@@ -114,7 +107,7 @@ def _undecided(texts: DataFrame, holders: DataFrame, groups: DataFrame, words: i
     starts = _in_groups(holders.drop("times"), groups)
     waiting = staged(starts.join(_of_several(starts), "token", "left_semi").groupBy("id", "n").agg(F.count(F.lit(1)).alias("shared"))
                      .filter(F.col("shared") >= F.ceil(_need("n", percent) / SHARE)).select("id"), "undecided")
-    return staged(_whole_sets(texts, waiting, words), "undecided-sets")
+    return staged(whole_sets(texts, waiting, words).join(waiting, "id", "left_semi"), "undecided-sets")
 
 
 def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,11 +121,12 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     all_docs = staged(texts.mapInArrow(_starts(words, percent), "id long, n long, digest binary, start array<long>"), "first-tokens")
     classes = staged(all_docs.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id")), "equal-sets")
-    holders = staged(_holders(all_docs.join(classes.select("id"), "id", "left_semi").select("id", "n", F.explode("start").alias("token"))), "token-holders")
+    copies = staged(all_docs.select(F.col("id").alias("doc"), "digest").join(classes, "digest").filter("doc > id").select(F.col("doc").alias("id")), "copies")
+    holders = staged(_holders(all_docs, copies), "token-holders")
 
     pairs = staged(_first_pairs(holders, percent), "first-pairs")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    links = staged(_linked(pairs, _whole_sets(texts, ends, words), percent), "first-links")
+    links = staged(_linked(pairs, whole_sets(texts, ends, words), percent), "first-links")
     groups = staged(_grouped(links), "similar-groups")
     more = staged(links_between_groups(_undecided(texts, holders, groups, words, percent), groups, percent), "links-across")
     if not more.isEmpty():
